@@ -11,14 +11,18 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 import uuid
 from collections.abc import Callable
 from typing import Protocol
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Publish clients run inside tasks; ship their code with them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class PublishClient(Protocol):
     def publish(self, channel: str, message: str) -> None: ...
