@@ -15,7 +15,7 @@ from trafficscope.operators.records import parse_records, record_columns, valid_
 from trafficscope.operators.thresholds import attach_thresholds, classify
 from trafficscope.plans.scoring import ScoringModel, load_scoring_model
 from trafficscope.schema import FEATURE_FIELDS
-from trafficscope.sources.tables import read_table
+from trafficscope.sources.tables import distinct_by, read_table
 
 HISTORY_TABLE = "history_lines"
 LINE_KEY = ["file_name", "line_no"]
@@ -28,7 +28,7 @@ NORMAL_LABEL = "normal."
 
 def history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (file_name, line_no); a line loaded twice is one line."""
-    return read_table(spark, data_dir, HISTORY_TABLE).select(*LINE_KEY, "line").dropDuplicates(LINE_KEY)
+    return distinct_by(read_table(spark, data_dir, HISTORY_TABLE).select(*LINE_KEY, "line"), LINE_KEY)
 
 
 def read_history_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,22 +45,17 @@ def valid_history_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, min, max, mean and population deviation of each feature over the archive.
 
-    One wide aggregation (partial per task, then final) over all 38
-    coordinates, unpivoted afterwards: the records are read once.
+    The vectors are unpivoted to (position, value) and aggregated by position:
+    38 groups, so the partial aggregate leaves each task with 38 rows to
+    shuffle.
     """
-    vec = F.col("features")
-    aggs = []
-    for i in range(len(FEATURE_FIELDS)):
-        x = F.get(vec, i)
-        aggs += [F.count(x).alias(f"n{i}"), F.min(x).alias(f"mn{i}"), F.max(x).alias(f"mx{i}"),
-                 F.avg(x).alias(f"av{i}"), F.stddev_pop(x).alias(f"sd{i}")]
-    wide = valid_history_records(spark, data_dir).agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("position"), F.lit(name).alias("feature"), F.col(f"n{i}").alias("n"),
-                 F.col(f"mn{i}").alias("min"), F.col(f"mx{i}").alias("max"),
-                 F.col(f"av{i}").alias("mean"), F.col(f"sd{i}").alias("stddev"))
-        for i, name in enumerate(FEATURE_FIELDS)]))
-    return wide.select(rows.alias("r")).select("r.*")
+    names = F.array(*[F.lit(n) for n in FEATURE_FIELDS])
+    cells = valid_history_records(spark, data_dir).select(F.posexplode("features").alias("position", "x"))
+    out = cells.groupBy("position").agg(
+        F.count("x").alias("n"), F.min("x").alias("min"), F.max("x").alias("max"),
+        F.avg("x").alias("mean"), F.stddev_pop("x").alias("stddev"))
+    return out.select(F.col("position").cast("int"), F.get(names, F.col("position")).alias("feature"),
+                      "n", "min", "max", "mean", "stddev")
 
 
 def duplicate_history_records(spark: SparkSession, data_dir: str) -> DataFrame:

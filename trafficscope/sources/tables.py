@@ -17,3 +17,15 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one stored table."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def distinct_by(df: DataFrame, key: list[str], num_partitions: int | None = None) -> DataFrame:
+    """One row per ``key``: rows equal in the key are copies of one record.
+
+    Hash-partitioned on the full key to a fixed width (default
+    ``spark.sql.shuffle.partitions``) instead of letting adaptive execution
+    merge the output into a few tasks: the stages after it parse lines and
+    run the nearest-centre kernel, which are CPU-bound.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *key).dropDuplicates(key)

@@ -16,7 +16,7 @@ from pyspark.sql.types import (
     BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
-from trafficscope.sources.tables import read_table
+from trafficscope.sources.tables import distinct_by, read_table
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
@@ -100,6 +100,4 @@ def distinct_messages(df: DataFrame, num_partitions: int | None = None) -> DataF
     CPU-bound nearest-centre kernel and need one task per core, not one per
     64 MB of shuffle output.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *MESSAGE_KEY).dropDuplicates(MESSAGE_KEY)
+    return distinct_by(df, MESSAGE_KEY, num_partitions)
