@@ -33,8 +33,8 @@ def to_bigint(text: Column, value: Column) -> Column:
 
 
 def strip_line_end(text: Column) -> Column:
-    """Remove trailing spaces, tabs, carriage returns and line feeds."""
-    return F.regexp_replace(text, r"[ \t\r\n]+\z", "")
+    """Remove trailing spaces, tabs, carriage returns and line feeds (byte-level, no regex)."""
+    return F.rtrim(text, F.lit(" \t\r\n"))
 
 
 def strip_white(text: Column) -> Column:

@@ -80,16 +80,11 @@ def collect_centers(model: DataFrame, dim: int = DEFAULT_DIM, cluster_col: str =
     return Centers(ids=ids, matrix=matrix)
 
 
-def nearest(X: np.ndarray, C: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index of the nearest row of ``C`` for each row of ``X`` and the squared distance.
-
-    Ties go to the lowest index.  Rows with a NaN get index -1 and NaN.
-    """
+def _direct(X: np.ndarray, C: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exact squared distances to every centre, in blocks; first minimum wins."""
     n, k = X.shape[0], C.shape[0]
-    best = np.full(n, -1, dtype=np.int64)
-    best_sq = np.full(n, np.nan)
-    if n == 0 or k == 0:
-        return best, best_sq
+    best = np.empty(n, dtype=np.int64)
+    best_sq = np.empty(n)
     block = max(1, _BLOCK_BYTES // (8 * k * max(C.shape[1], 1)))
     for start in range(0, n, block):
         blk = X[start:start + block]
@@ -98,9 +93,47 @@ def nearest(X: np.ndarray, C: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         j = np.argmin(sq, axis=1)
         best[start:start + len(blk)] = j
         best_sq[start:start + len(blk)] = sq[np.arange(len(blk)), j]
-    bad = np.isnan(X).any(axis=1)
-    best[bad] = -1
-    best_sq[bad] = np.nan
+    return best, best_sq
+
+
+# Relative bound on the rounding error of |x|^2 - 2 x.c + |c|^2 (about 100 times
+# the worst case for 38 terms), used only to decide which centres may be nearest.
+_EXPANSION_TOLERANCE = 1e-12
+
+
+def nearest(X: np.ndarray, C: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the nearest row of ``C`` for each row of ``X`` and the squared distance.
+
+    Ties go to the lowest index.  Rows with a NaN get index -1 and NaN.  A
+    matrix product ranks the centres first; wherever two centres come within
+    the product's rounding error of each other the row is decided by exact
+    squared differences, and the reported distance is always the exact one, so
+    the result equals a direct comparison of every centre.
+    """
+    n, k = X.shape[0], C.shape[0]
+    best = np.full(n, -1, dtype=np.int64)
+    best_sq = np.full(n, np.nan)
+    if n == 0 or k == 0:
+        return best, best_sq
+    ok = ~np.isnan(X).any(axis=1)
+    Xo = X[ok]
+    if len(Xo) == 0:
+        return best, best_sq
+    xx = np.einsum("ij,ij->i", Xo, Xo)
+    cc = np.einsum("ij,ij->i", C, C)
+    approx = xx[:, None] - 2.0 * (Xo @ C.T) + cc[None, :]
+    low = approx.min(axis=1)
+    tol = _EXPANSION_TOLERANCE * (xx + cc.max()) + 1e-300
+    close = approx <= (low + 2.0 * tol)[:, None]
+    j = np.argmax(close, axis=1)
+    unsure = close.sum(axis=1) > 1
+    if unsure.any():
+        j_exact, _ = _direct(Xo[unsure], C)
+        j[unsure] = j_exact
+    diff = Xo - C[j]
+    sq = np.einsum("ij,ij->i", diff, diff)
+    best[ok] = j
+    best_sq[ok] = sq
     return best, best_sq
 
 

@@ -59,7 +59,20 @@ def load_scoring_model(spark: SparkSession, data_dir: str, version: int | None =
     if centers.k == 0:
         raise ValueError(f"model version {v} has no centres")
     stats = version_stats(read_table(spark, data_dir, "cluster_stats"), v, k, strict=strict_stats)
-    return ScoringModel(version=v, centers=centers, stats=stats)
+    return ScoringModel(version=v, centers=centers, stats=materialize_small(stats, k))
+
+
+def materialize_small(df: DataFrame, limit: int) -> DataFrame:
+    """Evaluate a table of at most ``limit`` rows once and keep it as a local relation.
+
+    Per-cluster statistics have at most one row per cluster; holding them as
+    local rows lets every scoring plan broadcast them without re-running
+    their validation.
+    """
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"expected at most {limit} rows")
+    return df.sparkSession.createDataFrame(rows, df.schema)
 
 
 def traffic_messages(spark: SparkSession, data_dir: str, topics=None,
