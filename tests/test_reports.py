@@ -52,9 +52,9 @@ def test_threshold_sensitivity_matches_rescoring(spark, small_dir):
 
 
 def test_occupancy_coverage_and_stats(spark, small_dir, scored):
-    occ = _pdf(reports.cluster_occupancy(spark, small_dir)).set_index("cluster")
+    occ = _pdf(reports.cluster_occupancy(spark, small_dir)).set_index("cluster").sort_index()
     assert len(occ) == 100 and occ.n.sum() == len(scored) and abs(occ.share.sum() - 1) < 1e-9
-    cov = _pdf(reports.stats_coverage_report(spark, small_dir)).set_index("cluster")
+    cov = _pdf(reports.stats_coverage_report(spark, small_dir)).set_index("cluster").sort_index()
     assert (cov.n == occ.n).all()
     assert set(cov.index[cov.has_threshold]) == set(scored.cluster[scored.threshold.notna()]) | \
         set(cov.index[cov.has_threshold])

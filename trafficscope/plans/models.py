@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficscope.functions.vector import euclidean_distance
-from trafficscope.operators.kmeans import (
-    kmeans_step, split_dying_cluster as split_rule, update_centers,
-)
-from trafficscope.operators.nearest import assign_clusters, collect_centers
+from trafficscope.operators.kmeans import kmeans_step, split_dying_cluster as split_rule, update_local
+from trafficscope.operators.nearest import Centers, assign_clusters, collect_centers
 from trafficscope.schema import DEFAULT_DIM, DEFAULT_K
 from trafficscope.session import new_run_dir, work_dir
 from trafficscope.sinks.model_store import ModelStore
@@ -81,49 +80,60 @@ def fit_model(spark: SparkSession, records: DataFrame, start: DataFrame, passes:
     """Repeat the k-means step over the same batch of ``records``.
 
     Each pass starts from the previous pass's centres.  The per-cluster sums
-    (k rows) and, with ``until_stable``, the number of records whose cluster
-    changed since the previous pass come out of one aggregation, so each pass
-    reads the records once.  The pass result is written to ``store`` as a new
-    version (or checkpointed), which cuts the lineage.  With ``until_stable``
+    and, with ``until_stable``, the number of records whose cluster changed
+    since the previous pass come out of one distributed aggregation, so each
+    pass reads the (checkpointed) records once.  Only those k rows reach the
+    driver, where the update and split rule are applied (as Spark's streaming
+    k-means does) and the result is written to ``store`` as a new version.  With ``until_stable``
     the loop stops after the first pass in which no record changes cluster
     from the pass before, or after ``max_passes``.  Returns the final model and
     the number of passes run.
     """
     work_dir(spark)
     records = records.select("features").checkpoint()
-    model = start.select("cluster", "center", "weight")
+    rows = sorted(start.select("cluster", "center", "weight").collect(), key=lambda r: r["cluster"])
+    ids = np.array([r["cluster"] for r in rows], dtype=np.int64)
+    C = np.array([r["center"] for r in rows], dtype=np.float64).reshape(len(rows), dim)
+    W = np.array([r["weight"] for r in rows], dtype=np.float64)
+    position = {int(c): i for i, c in enumerate(ids)}
     previous = None
     limit = max_passes if until_stable else passes
     ran = 0
     for p in range(limit):
-        centers = collect_centers(model, dim)
+        centers = Centers(ids=ids, matrix=C)
         assigned = assign_clusters(records, centers, "features", "cluster", None)
         compare = until_stable and previous is not None
         if compare:
             assigned = assign_clusters(assigned, previous, "features", "__prev", None)
             assigned = assigned.withColumn("__changed", (F.col("cluster") != F.col("__prev")).cast("int"))
         vec = F.col("features")
-        aggs = [F.count(F.lit(1)).alias("n")]
-        aggs += [F.sum(F.get(vec, i)).alias(f"__s{i}") for i in range(dim)]
+        aggs = [F.count(F.lit(1)).alias("n"), F.array(*[F.sum(F.get(vec, i)) for i in range(dim)]).alias("total")]
         if compare:
             aggs.append(F.sum("__changed").alias("changed"))
-        per_cluster = (assigned.groupBy("cluster").agg(*aggs)
-                       .select("cluster", "n", F.array(*[F.col(f"__s{i}") for i in range(dim)]).alias("total"),
-                               *(["changed"] if compare else [])).checkpoint())
-        changed = per_cluster.agg(F.sum("changed")).first()[0] if compare else None
-        model = split_rule(update_centers(model, per_cluster.select("cluster", "n", "total"), decay))
+        sums = assigned.groupBy("cluster").agg(*aggs).collect()
+        counts = np.zeros(len(ids))
+        totals = np.zeros((len(ids), dim))
+        for r in sums:
+            counts[position[r["cluster"]]] = r["n"]
+            totals[position[r["cluster"]]] = r["total"]
+        changed = sum(r["changed"] for r in sums) if compare else None
+        C, W = update_local(C, W, counts, totals, decay)
         ran = p + 1
         if store is not None:
-            store.write(model, first_version + p)
-            model = store.read(first_version + p)
-        else:
-            model = model.checkpoint()
+            store.write(_local(spark, ids, C, W), first_version + p)
         previous = centers
         if compare and changed == 0:
             break
+    model = _local(spark, ids, C, W)
     return model, ran
 
 
+def _local(spark: SparkSession, ids, C, W) -> DataFrame:
+    """A k-row model as a local table."""
+    rows = [(int(i), [float(x) for x in c], float(w)) for i, c, w in zip(ids, C, W)]
+    return spark.createDataFrame(rows, "cluster int, center array<double>, weight double")
+
+
 def _history_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     from trafficscope.plans.history import valid_history_records
 
