@@ -11,7 +11,7 @@ def _stats(spark, rows):
     return spark.createDataFrame(rows, "stats_version bigint, line_no int, line string")
 
 
-def test_fixture_verdicts(spark):
+def test_threshold_verdict_cases(spark):
     stats = _stats(spark, [(1, 1, "1.0,10.0,2.5E-1"), (1, 2, "0.0,5.0,2.0")])
     cases = [(0, 5.0, 0.0, 5.0, "normal"), (0, 6.0, 0.0, 5.0, "anomalous"), (0, 6.0, 2.0, 9.0, "normal"),
              (1, 10.75, 2.0, 10.5, "anomalous"), (2, 1e9, 2.0, None, "normal")]

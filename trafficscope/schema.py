@@ -53,7 +53,7 @@ FIELD_INDEX = {name: i for i, name in enumerate(RECORD_FIELDS)}
 N_FIELDS = len(RECORD_FIELDS)
 N_FEATURES = len(FEATURE_FIELDS)
 
-# Model dimensions of the reference deployment.
+# Default model size: 100 centres over the 38 features.
 DEFAULT_K = 100
 DEFAULT_DIM = N_FEATURES
 
