@@ -135,8 +135,27 @@ def with_ctes(*parts: str, multiplier: float = 0.0) -> str:
     return "WITH " + body.replace("{multiplier}", repr(float(multiplier)))
 
 
-PARSE_TRAFFIC_LINES_SQL = with_ctes(TRAFFIC_RECORDS_CTES) + r"""
-SELECT topic, "partition", "offset", error FROM rec
+def _record_columns() -> str:
+    from trafficscope.schema import FEATURE_FIELDS, RATE_FIELDS, RECORD_FIELDS, TEXT_FIELDS
+
+    cols = []
+    for i, name in enumerate(RECORD_FIELDS):
+        if name in TEXT_FIELDS:
+            expr = f"a[{i + 1}]"
+        elif name in RATE_FIELDS:
+            expr = f"v[{FEATURE_FIELDS.index(name) + 1}]"
+        else:
+            expr = f"CAST(v[{FEATURE_FIELDS.index(name) + 1}] AS BIGINT)"
+        cols.append(f"CASE WHEN error IS NULL THEN {expr} END AS {name}")
+    cols.append("CASE WHEN error IS NULL AND len(a) = 42 THEN a[42] END AS label")
+    return ",\n       ".join(cols)
+
+
+PARSE_TRAFFIC_LINES_SQL = with_ctes(TRAFFIC_RECORDS_CTES) + f"""
+SELECT topic, "partition", "offset",
+       {_record_columns()},
+       error
+FROM rec
 """
 
 SCORE_TRAFFIC_BATCH_SQL = with_ctes(
