@@ -7,7 +7,7 @@ They reuse the check-by-check parsing and naive scoring of
 from __future__ import annotations
 
 from trafficscope.plans.scoring_sql import (
-    MODEL_CTES, SCORED_CTES, THRESHOLD_CTES, TRAFFIC_RECORDS_CTES, with_ctes,
+    DECIMAL_RE, MODEL_CTES, SCORED_CTES, THRESHOLD_CTES, TRAFFIC_RECORDS_CTES, with_ctes,
 )
 
 _SCORED = with_ctes(TRAFFIC_RECORDS_CTES, MODEL_CTES, THRESHOLD_CTES, SCORED_CTES)
@@ -84,3 +84,49 @@ WITH lines AS (SELECT file_name, line_no, any_value(line) AS line FROM history_l
 SELECT regexp_replace(line, '\s+$', '') AS line, count(*) AS n_lines
 FROM lines GROUP BY 1 HAVING count(*) >= 2
 """
+
+_STATS_LINES = rf"""
+WITH sl AS (
+  SELECT stats_version, line_no, regexp_replace(line, '^\s+|\s+$', '', 'g') AS t
+  FROM (SELECT DISTINCT stats_version, line_no, line FROM cluster_stats)
+),
+sp AS (
+  SELECT stats_version, line_no,
+         list_transform(string_split(t, ','), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS p
+  FROM sl WHERE t <> ''
+),
+sv AS (
+  SELECT stats_version, line_no, p,
+    coalesce(len(p) = 3 AND list_bool_and(list_transform(p, lambda x: regexp_full_match(x, '{DECIMAL_RE}')
+      AND coalesce(isfinite(TRY_CAST(x AS DOUBLE)), false)))
+      AND TRY_CAST(p[1] AS DOUBLE) = floor(TRY_CAST(p[1] AS DOUBLE))
+      AND TRY_CAST(p[1] AS DOUBLE) BETWEEN 0 AND 99, false) AS ok
+  FROM sp
+),
+parsed AS (
+  SELECT stats_version, CAST(line_no AS INTEGER) AS line_no,
+         CASE WHEN ok THEN CAST(CAST(p[1] AS DOUBLE) AS INTEGER) END AS cluster,
+         CASE WHEN ok THEN CAST(p[2] AS DOUBLE) END AS mean_distance,
+         CASE WHEN ok THEN CAST(p[3] AS DOUBLE) END AS stddev_distance,
+         CASE WHEN ok THEN NULL ELSE 'invalid' END AS error
+  FROM sv
+),
+accepted AS (
+  SELECT stats_version FROM parsed GROUP BY stats_version
+  HAVING count(*) FILTER (WHERE error IS NOT NULL) = 0
+     AND count(cluster) = count(DISTINCT cluster)
+)"""
+
+PARSE_CLUSTER_STATS_SQL = _STATS_LINES + r"""
+SELECT stats_version, line_no, cluster, mean_distance, stddev_distance, error FROM parsed
+"""
+
+LOAD_THRESHOLDS_SQL = _STATS_LINES + r"""
+SELECT stats_version, cluster, mean_distance, stddev_distance, mean_distance + 0.0 * stddev_distance AS threshold
+FROM parsed WHERE stats_version IN (SELECT stats_version FROM accepted)
+"""
+
+COMPUTE_THRESHOLDS_SQL = _STATS_LINES + r"""
+SELECT cluster, mean_distance + 0.0 * stddev_distance AS threshold
+FROM parsed WHERE stats_version = 3 AND 3 IN (SELECT stats_version FROM accepted)
+"""
