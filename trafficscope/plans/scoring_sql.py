@@ -17,7 +17,7 @@ WHOLE_FEATURE_POSITIONS = list(range(1, 22)) + [29, 30]
 _WHOLE_LIST = ", ".join(f"v[{p}]" for p in WHOLE_FEATURE_POSITIONS)
 
 # Distinct messages, decoded and split; error by the first failing check.
-TRAFFIC_RECORDS_CTES = rf"""
+_MESSAGES = r"""
 msg AS (
   SELECT topic, "partition", "offset", any_value(key) AS key, any_value(value) AS value,
          any_value("timestamp") AS ts
@@ -26,7 +26,15 @@ msg AS (
 ),
 dec AS (
   SELECT *, TRY(decode(value)) AS txt FROM msg
-),
+),"""
+
+# Distinct archived lines (a line loaded twice counts once), as text.
+_HISTORY_LINES = r"""
+dec AS (
+  SELECT file_name, line_no, any_value(line) AS txt FROM history_lines GROUP BY file_name, line_no
+),"""
+
+_RECORD_CHECKS = rf"""
 st AS (
   SELECT *, regexp_replace(txt, '[ \t\r\n]+$', '') AS s FROM dec
 ),
@@ -56,6 +64,9 @@ rec AS (
   FROM vx
 )"""
 
+TRAFFIC_RECORDS_CTES = _MESSAGES + _RECORD_CHECKS
+HISTORY_RECORDS_CTES = _HISTORY_LINES + _RECORD_CHECKS
+
 # The newest complete model version and its centres.
 MODEL_CTES = r"""
 mv AS (
@@ -135,7 +146,7 @@ def with_ctes(*parts: str, multiplier: float = 0.0) -> str:
     return "WITH " + body.replace("{multiplier}", repr(float(multiplier)))
 
 
-def _record_columns() -> str:
+def record_columns_sql() -> str:
     from trafficscope.schema import FEATURE_FIELDS, RATE_FIELDS, RECORD_FIELDS, TEXT_FIELDS
 
     cols = []
@@ -153,7 +164,7 @@ def _record_columns() -> str:
 
 PARSE_TRAFFIC_LINES_SQL = with_ctes(TRAFFIC_RECORDS_CTES) + f"""
 SELECT topic, "partition", "offset",
-       {_record_columns()},
+       {record_columns_sql()},
        error
 FROM rec
 """
