@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from trafficscope.functions.numeric import strip_line_end
 from trafficscope.operators.augment import format_records, jitter_counts, jitter_rates, replicate
 from trafficscope.operators.records import parse_records
 from trafficscope.plans.history import LINE_KEY, history_lines
@@ -20,10 +21,16 @@ COPY_KEY = LINE_KEY + ["copy"]
 DEFAULT_MAX_RECORDS = 20_000_000
 
 
-def valid_history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed valid archived records with their line (trailing white space removed)."""
-    lines = history_lines(spark, data_dir).withColumn("line", F.regexp_replace("line", r"[ \t\r\n]+\z", ""))
+def valid_history_lines(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
+    """Parsed valid archived records with their line (trailing white space removed).
+
+    With ``observation``, the number of dropped (malformed) lines is counted
+    as the rows stream past, in the same job that consumes them.
+    """
+    lines = history_lines(spark, data_dir).withColumn("line", strip_line_end(F.col("line")))
     parsed = parse_records(lines, "line", keep_text=True)
+    if observation is not None:
+        parsed = parsed.observe(observation, F.count(F.when(F.col("error").isNotNull(), 1)).alias("dropped"))
     return parsed.filter(F.col("error").isNull()).drop("error")
 
 
@@ -56,9 +63,11 @@ def format_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         *LINE_KEY, F.col("formatted").alias("line"))
 
 
-def augmented_lines(spark: SparkSession, data_dir: str, factor: int = 3, seed: int = 42) -> DataFrame:
+def augmented_lines(spark: SparkSession, data_dir: str, factor: int = 3, seed: int = 42,
+                    observation: Observation | None = None) -> DataFrame:
     """Every valid line copied ``factor`` times with jitter, formatted as text."""
-    jittered = jittered_copies(spark, data_dir, factor, seed)
+    copies = replicate(valid_history_lines(spark, data_dir, observation), factor)
+    jittered = jitter_rates(jitter_counts(copies, seed), seed)
     return format_records(jittered.drop("line"), "line").select(*COPY_KEY, "line")
 
 
@@ -66,15 +75,18 @@ def augment_history(spark: SparkSession, data_dir: str, factor: int = 3, seed: i
                     output_path: str | None = None, max_records: int = DEFAULT_MAX_RECORDS) -> DataFrame:
     """Enlarge the archive and write the copies as text chunks of bounded size.
 
-    Logs how many lines were dropped as malformed.  Returns the augmented
-    lines (the written files hold exactly their ``line`` values).
+    Writes to ``output_path`` (default: a fresh folder under the session's
+    checkpoint folder) and logs how many lines were dropped as malformed.
+    Returns the augmented lines (the written files hold exactly their
+    ``line`` values).
     """
     lines = augmented_lines(spark, data_dir, factor, seed)
-    if output_path:
-        dropped = (history_lines(spark, data_dir).count()
-                   - valid_history_lines(spark, data_dir).count())
-        log.info("augmentation dropped %d malformed lines", dropped)
-        write_chunks(lines, output_path, max_records)
+    output_path = output_path or new_run_dir(spark, "augmented")
+    if not lines.isEmpty():
+        observation = Observation("augmentation")
+        write_chunks(augmented_lines(spark, data_dir, factor, seed, observation), output_path, max_records,
+                     check_empty=False)
+        log.info("augmentation dropped %d malformed lines", observation.get.get("dropped", 0))
     return lines
 
 

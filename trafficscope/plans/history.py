@@ -186,14 +186,18 @@ def build_cluster_stats(spark: SparkSession, data_dir: str, model_version: int =
                         output_path: str | None = None) -> DataFrame:
     """Per-cluster count, mean and population deviation of archived-record distance.
 
-    With ``output_path`` the statistics are also written there as headerless
-    ``cluster,mean_distance,stddev_distance`` text lines.
+    The statistics are also written as headerless
+    ``cluster,mean_distance,stddev_distance`` text lines, the form thresholds
+    are loaded from, to ``output_path`` (default: ``stats_version=V`` in a
+    fresh folder under the session's checkpoint folder).  The returned rows
+    are read back from what was written.
     """
     from trafficscope.operators.distances import distance_stats
+    from trafficscope.session import new_run_dir
 
-    stats = distance_stats(history_distances(spark, data_dir, model_version))
-    if output_path:
-        write_stats_lines(stats, output_path)
+    stats = distance_stats(history_distances(spark, data_dir, model_version)).persist()
+    path = output_path or f"{new_run_dir(spark, 'stats')}/stats_version={int(model_version)}"
+    write_stats_lines(stats, path)
     return stats
 
 
