@@ -189,8 +189,8 @@ def build_cluster_stats(spark: SparkSession, data_dir: str, model_version: int =
     The statistics are also written as headerless
     ``cluster,mean_distance,stddev_distance`` text lines, the form thresholds
     are loaded from, to ``output_path`` (default: ``stats_version=V`` in a
-    fresh folder under the session's checkpoint folder).  The returned rows
-    are read back from what was written.
+    fresh folder under the session's checkpoint folder).  The statistics are
+    persisted so that writing and returning them share one evaluation.
     """
     from trafficscope.operators.distances import distance_stats
     from trafficscope.session import new_run_dir
