@@ -130,3 +130,62 @@ COMPUTE_THRESHOLDS_SQL = _STATS_LINES + r"""
 SELECT cluster, mean_distance + 0.0 * stddev_distance AS threshold
 FROM parsed WHERE stats_version = 3 AND 3 IN (SELECT stats_version FROM accepted)
 """
+
+EXTRACT_FEATURE_VECTORS_SQL = with_ctes(TRAFFIC_RECORDS_CTES) + r"""
+SELECT topic, "partition", "offset", a[2] AS protocol_type, a[3] AS service,
+       list_transform(ft, lambda x: CAST(x AS DOUBLE)) AS features
+FROM rec WHERE error IS NULL
+"""
+
+ASSIGN_NEAREST_CLUSTER_SQL = _SCORED + r"""
+SELECT topic, "partition", "offset", cluster FROM scored
+"""
+
+DISTANCE_TO_CENTROID_SQL = _SCORED + r"""
+SELECT topic, "partition", "offset", cluster, distance FROM scored
+"""
+
+ATTACH_THRESHOLDS_SQL = _SCORED + r"""
+SELECT topic, "partition", "offset", cluster, distance, threshold FROM scored
+"""
+
+CLASSIFY_VERDICTS_SQL = _SCORED + r"""
+SELECT topic, "partition", "offset", distance, threshold, verdict FROM scored
+"""
+
+FILTER_SUBSCRIPTION_SQL = _SCORED + r"""
+SELECT topic, "partition", "offset", protocol_type, service, verdict, protocol_type || '.' || service AS channel
+FROM scored WHERE protocol_type = 'udp'
+"""
+
+TOP_OUTLIER_CONNECTIONS_SQL = _SCORED + r"""
+SELECT topic, "partition", "offset",
+       CAST(row_number() OVER (ORDER BY distance DESC, topic, "partition", "offset") AS INTEGER) AS rank,
+       protocol_type || '.' || service AS channel, cluster, distance, verdict
+FROM scored ORDER BY distance DESC, topic, "partition", "offset" LIMIT 100
+"""
+
+STATS_COVERAGE_REPORT_SQL = _SCORED + r"""
+, counts AS (SELECT cluster, count(*) AS n FROM scored GROUP BY cluster)
+SELECT CAST(r.range AS INTEGER) AS cluster, thr.cluster IS NOT NULL AS has_threshold, coalesce(c.n, 0) AS n
+FROM range(100) r LEFT JOIN thr ON thr.cluster = r.range LEFT JOIN counts c ON c.cluster = r.range
+"""
+
+CENTROID_SEPARATION_SQL = r"""
+WITH m AS (SELECT cluster, center FROM model_centers WHERE model_version = 3)
+SELECT a.cluster AS cluster_a, b.cluster AS cluster_b,
+       sqrt(list_sum(list_transform(list_zip(a.center, b.center), lambda z: (z[1] - z[2]) * (z[1] - z[2]))))
+         AS distance
+FROM m a JOIN m b ON a.cluster < b.cluster
+"""
+
+CLEAN_SUBSCRIPTIONS_SQL = r"""
+WITH active AS (
+  SELECT subscription_id, subscriber,
+         nullif(lower(regexp_replace(protocol_type, '^\s+|\s+$', '', 'g')), '') AS protocol_type,
+         nullif(lower(regexp_replace(service, '^\s+|\s+$', '', 'g')), '') AS service, created_at
+  FROM subscriptions WHERE cancelled_at IS NULL
+)
+SELECT min(subscription_id) AS subscription_id, subscriber, protocol_type, service, min(created_at) AS created_at
+FROM active GROUP BY subscriber, protocol_type, service
+"""
