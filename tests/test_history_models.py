@@ -178,3 +178,27 @@ def test_augmentation_brute_force(spark, small_dir):
     assert augmentation.replicate_records(spark, small_dir, factor=0).count() == 0
     formatted = augmentation.format_record_lines(spark, small_dir).toPandas()
     assert len(formatted) == len(reps) // 3
+
+
+def _step(C, W, X, decay=0.0):
+    from trafficscope.operators.kmeans import update_local
+
+    j, _ = _nearest(X, C) if len(X) else (np.array([], int), None)
+    counts = np.array([(j == k).sum() for k in range(len(C))], float)
+    totals = np.array([X[j == k].sum(axis=0) if counts[k] else np.zeros(C.shape[1]) for k in range(len(C))])
+    return update_local(C, W, counts, totals, decay)
+
+
+def test_train_model_stream_equals_stepwise_fit(spark, small_dir, tmp_dir):
+    from trafficscope.streaming import jobs
+
+    got = jobs.train_model_stream(spark, small_dir, work_path=f"{tmp_dir}/train").toPandas().sort_values("cluster")
+    files = training.read_training_files(spark, small_dir).toPandas().sort_values("batch_no")
+    vectors = training.parse_training_vectors(spark, small_dir).toPandas()
+    vectors = vectors[vectors.error.isna()]
+    _, C, W = _centers(small_dir, 0)
+    for name in files.file_name:
+        X = np.vstack(vectors[vectors.file_name == name].features.values)
+        C, W = _step(C, W, X)
+    assert np.allclose(got.weight.values, W)
+    assert np.allclose(np.vstack(got.center.values), C, rtol=1e-9, atol=1e-9)
