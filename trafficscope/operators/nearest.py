@@ -50,24 +50,31 @@ class Centers:
         return int(self.matrix.shape[1]) if self.matrix.ndim == 2 else 0
 
 
-def collect_centers(model: DataFrame, dim: int = DEFAULT_DIM, cluster_col: str = "cluster",
-                    center_col: str = "center") -> Centers:
-    """Fetch a model table of at most :data:`MAX_CENTERS` rows, sorted by cluster id.
+def _row_limit(dim: int) -> int:
+    if MAX_CENTERS * dim * 8 > MAX_MODEL_BYTES:
+        return MAX_MODEL_BYTES // (8 * max(dim, 1))
+    return MAX_CENTERS
+
+
+def collect_model_rows(model: DataFrame, dim: int = DEFAULT_DIM, extra: tuple[str, ...] = ()) -> list:
+    """Fetch a model table's rows, refusing one larger than :data:`MAX_CENTERS` rows.
 
     The model is the one input every task needs whole; it has one row per
-    cluster, and both its row count and byte size are checked before it leaves
-    the cluster.
+    cluster, and its row count and byte size are checked before it leaves the
+    cluster.
     """
-    if MAX_CENTERS * dim * 8 > MAX_MODEL_BYTES:
-        limit = MAX_MODEL_BYTES // (8 * max(dim, 1))
-    else:
-        limit = MAX_CENTERS
-    rows = (model.select(F.col(cluster_col).cast("int").alias("cluster"),
-                         F.col(center_col).cast("array<double>").alias("center"))
+    limit = _row_limit(dim)
+    rows = (model.select(F.col("cluster").cast("int").alias("cluster"),
+                         F.col("center").cast("array<double>").alias("center"), *extra)
             .limit(limit + 1).collect())
     if len(rows) > limit:
         raise ValueError(f"model has more than {limit} centres; refusing to ship it to tasks")
-    rows.sort(key=lambda r: r["cluster"])
+    return rows
+
+
+def centers_from_rows(rows: list, dim: int = DEFAULT_DIM) -> Centers:
+    """Validated :class:`Centers` from collected ``cluster, center`` rows."""
+    rows = sorted(rows, key=lambda r: r["cluster"])
     ids = np.array([r["cluster"] for r in rows], dtype=np.int64)
     if len(set(ids.tolist())) != len(ids):
         raise ValueError("model lists a cluster id more than once")
@@ -80,6 +87,13 @@ def collect_centers(model: DataFrame, dim: int = DEFAULT_DIM, cluster_col: str =
     return Centers(ids=ids, matrix=matrix)
 
 
+def collect_centers(model: DataFrame, dim: int = DEFAULT_DIM, cluster_col: str = "cluster",
+                    center_col: str = "center") -> Centers:
+    """Fetch a model table of at most :data:`MAX_CENTERS` rows, sorted by cluster id."""
+    renamed = model.select(F.col(cluster_col).alias("cluster"), F.col(center_col).alias("center"))
+    return centers_from_rows(collect_model_rows(renamed, dim), dim)
+
+
 def _direct(X: np.ndarray, C: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Exact squared distances to every centre, in blocks; first minimum wins."""
     n, k = X.shape[0], C.shape[0]

@@ -15,14 +15,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficscope.operators.nearest import Centers, collect_centers, distance_to_centroid
+from trafficscope.operators.nearest import (
+    Centers, centers_from_rows, collect_centers, collect_model_rows, distance_to_centroid,
+)
 from trafficscope.operators.records import parse_records, record_columns, valid_records
 from trafficscope.operators.routing import route_messages
 from trafficscope.operators.thresholds import (
     attach_thresholds, classify, compute_thresholds, version_stats,
 )
 from trafficscope.schema import DEFAULT_DIM, DEFAULT_K
-from trafficscope.sources.models import model_version, read_model_centers, resolve_version
+from trafficscope.sources.models import latest_complete_model, model_version, read_model_centers
 from trafficscope.sources.tables import read_table
 from trafficscope.sources.traffic import (
     MESSAGE_KEY, decode_messages, distinct_messages, read_traffic,
@@ -54,8 +56,15 @@ def load_scoring_model(spark: SparkSession, data_dir: str, version: int | None =
     model is normal; with ``strict_stats`` it raises instead.
     """
     models = read_model_centers(spark, data_dir)
-    v = resolve_version(models, version, k, dim)
-    centers = collect_centers(model_version(models, v), dim)
+    if version is None:
+        rows = collect_model_rows(latest_complete_model(models, None, k, dim), dim, ("model_version",))
+        if not rows:
+            raise ValueError("no complete model version is stored")
+        v = int(rows[0]["model_version"])
+        centers = centers_from_rows(rows, dim)
+    else:
+        v = int(version)
+        centers = collect_centers(model_version(models, v), dim)
     if centers.k == 0:
         raise ValueError(f"model version {v} has no centres")
     stats = version_stats(read_table(spark, data_dir, "cluster_stats"), v, k, strict=strict_stats)
