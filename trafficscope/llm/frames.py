@@ -29,3 +29,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def fold(id_column, modulus: int):
     """crc32 of the id as text, modulo ``modulus``: a split that every run repeats."""
     return F.crc32(id_column.cast("string").cast("binary")) % modulus
+
+
+def sample(rows: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows, those whose doc_id has the lowest hash; the same ones in every run."""
+    return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trafficscope.llm import words as w
-from trafficscope.llm.frames import fold, stored
+from trafficscope.llm.frames import fold, sample, stored
 from trafficscope.sources.tables import read_table
 
 VOCABULARY = 1_000
@@ -152,26 +152,25 @@ class ExampleIndex:
         return float((vote @ self.labels[best] + self.prior) / (vote.sum() + 1)), [self.ids[i] for i in best]
 
 
-def toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, score, evidence) for every row of ``docs``, judged by its whole text.
 
-    ``labelled`` has doc_id, text and toxic; rows with a null label are left
-    out.  All labelled rows choose the vocabulary, all documents give the
-    document frequencies, and at most ``EXAMPLES`` labelled rows (those with
-    the lowest id hashes) serve as neighbours.  A text without any vocabulary
-    word, such as an empty or null one, gets the toxic share of such examples.
-    Without labels every score is 0.5.  Repeated rows are scored alike.
+    ``labels`` has doc_id and toxic; rows with a null label are left out.  At
+    most ``EXAMPLES`` labelled documents (those with the lowest id hashes)
+    choose the vocabulary and serve as neighbours; all documents give the
+    document frequencies.  A text without any vocabulary word, such as an empty
+    or null one, gets the toxic share of such examples.  Without labels every
+    score is 0.5.  Repeated rows are scored alike, further columns are ignored.
     """
-    labelled = labelled.where("toxic IS NOT NULL")
-    vocabulary = learn_vocabulary(labelled)
+    docs = docs.select("doc_id", "text")
+    known = stored(sample(labels.where("toxic IS NOT NULL").select("doc_id", "toxic"), EXAMPLES), "toxic-labels")
+    vocabulary = learn_vocabulary(docs.join(F.broadcast(known), "doc_id"))
     vectors = stored(term_counts(docs, vocabulary), "term-counts")
     n = vectors.count()
     df = np.zeros(len(vocabulary))
     for r in vectors.select(F.explode("terms").alias("t")).groupBy("t").count().collect():
         df[r["t"]] = r["count"]
-    picked = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES).select("doc_id", "text", "toxic")
-    counted = term_counts(picked.select("doc_id", "text"), vocabulary)
-    examples = counted.join(picked.select("doc_id", "toxic").distinct(), "doc_id").orderBy("doc_id").collect()
+    examples = vectors.join(F.broadcast(known), "doc_id").orderBy("doc_id").collect()
     index = ExampleIndex([r["doc_id"] for r in examples], np.array([r["toxic"] for r in examples], dtype=float),
                          [(r["terms"], r["counts"]) for r in examples], np.log((n + 1) / (df + 1)) + 1)
     id_type = docs.schema["doc_id"].dataType
@@ -198,9 +197,9 @@ def toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every stored document for toxicity, learning from two thirds of the labelled ids."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, data_dir, "documents")
     held_out = fold(F.col("doc_id"), 3) == 1
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    scored = toxicity(docs, docs.join(labels, "doc_id"))
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = toxicity(docs, labels)
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "evidence")
