@@ -82,8 +82,8 @@ def clean(texts: pa.Array) -> pa.Array:
 
 def buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts in one byte array, each followed by a blank, and the offsets of the texts."""
-    joined = pc.binary_join_element_wise(texts, "", " ")
-    wide = pa.types.is_large_string(joined.type)
+    joined = pc.binary_join_element_wise(texts, *(pa.scalar(s, texts.type) for s in (b"", b" ")))
+    wide = pa.types.is_large_string(joined.type) or pa.types.is_large_binary(joined.type)
     offsets = np.frombuffer(joined.buffers()[1], dtype=np.int64 if wide else np.int32)
     offsets = offsets[joined.offset : joined.offset + len(joined) + 1].astype(np.int64)
     data = joined.buffers()[2]
