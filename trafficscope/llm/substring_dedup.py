@@ -26,7 +26,7 @@ from trafficscope.sources.tables import read_table
 
 LENGTH = 100
 GRAM = 24
-#: One gram can be the smallest of so many adjacent strings; a longer fragment repeats something itself.
+#: Grams in a string.
 SPAN = LENGTH - GRAM + 1
 #: Longest run of string starts in one fragment; long periodic texts have several.
 MOST_STARTS = 2_000
@@ -41,24 +41,41 @@ def _loads(data: np.ndarray, dtype: str) -> np.ndarray:
     return np.lib.stride_tricks.as_strided(data.view(), shape=(len(data) - 7, 8), strides=(1, 1)).view(dtype)[:, 0]
 
 
+def gram_hashes(data: np.ndarray) -> np.ndarray:
+    """Hash of the ``GRAM`` bytes from every position on."""
+    eight, factors = _loads(data, "<u8"), w.powers(5)
+    h = eight[:-16] * factors[1] + (eight[8:-8] ^ (eight[8:-8] >> np.uint64(29))) * factors[2] + eight[16:] * factors[3]
+    h = (h ^ (h >> np.uint64(32))) * factors[4]
+    return h ^ (h >> np.uint64(29))
+
+
+def _slide(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) over every ``SPAN`` adjacent values."""
+    width = 1
+    while 2 * width <= SPAN:
+        values = pick(values[:-width], values[width:])
+        width *= 2
+    return pick(values[: len(values) - (SPAN - width)], values[SPAN - width :])
+
+
+def smallest_grams(texts: pa.Array) -> np.ndarray:
+    """The key of a string once for each place where its gram stands, so that a text repeating itself counts twice."""
+    data, _ = w.buffer(pc.fill_null(texts, ""))
+    if len(data) < LENGTH:
+        return np.zeros(0, np.uint64)
+    grams = gram_hashes(np.ascontiguousarray(data))
+    edge = np.zeros(SPAN - 1, np.uint64)
+    return grams[grams == _slide(np.concatenate((edge, _slide(grams, np.minimum), edge)), np.maximum)]
+
+
 def fragments(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(key, row, first start, number of starts, data offset) of the fragments of each text, and the bytes."""
+    """(key, row, first start, number of starts) of the fragments of each text, and all bytes."""
     data, offsets = w.buffer(pc.fill_null(texts, ""))
     none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
         return none.view(np.uint64), none, none, none, data
     data = np.ascontiguousarray(data)
-    eight = _loads(data, "<u8")
-    factors = w.powers(5)
-    least = eight[:-16] * factors[1] + (eight[8:-8] ^ (eight[8:-8] >> np.uint64(29))) * factors[2] + eight[16:] * factors[3]
-    least = (least ^ (least >> np.uint64(32))) * factors[4]
-    least ^= least >> np.uint64(29)
-    width = 1
-    while 2 * width <= SPAN:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    if width < SPAN:
-        least = np.minimum(least[: len(least) - (SPAN - width)], least[SPAN - width :])
+    least = _slide(gram_hashes(data), np.minimum)
     row = np.repeat(np.arange(len(texts)), np.diff(offsets))[: len(least)]
     # a text ends one byte before the next one begins, with the blank that buffer() puts there
     inside = np.arange(len(least)) + LENGTH < offsets[row + 1]
@@ -159,11 +176,16 @@ def later_copies(key: np.ndarray, doc: np.ndarray, start: np.ndarray, count: np.
     _, first, same = np.unique(w.span_hashes(data, begin, end), return_index=True, return_inverse=True)
     copy = first[same] != np.arange(len(key))
     spans = [(doc[copy], start[copy], start[copy] + count[copy] + LENGTH - 1)]
-    # of the distinct fragments, compare those whose key has several
+    # of the distinct fragments, compare those whose key has several, or that repeat their own gram
     distinct = np.flatnonzero(~copy)
+    here = np.zeros(len(data), dtype=bool)
+    if len(data) >= LENGTH:
+        grams = gram_hashes(np.ascontiguousarray(data))
+        here[: len(grams)] = grams == np.repeat(key, np.diff(offsets))[: len(grams)]
+    own = np.diff(np.concatenate(([0], np.cumsum(here)))[offsets])
     _, group, size = np.unique(key[distinct], return_inverse=True, return_counts=True)
     hot = np.isin(key[distinct], frequent)
-    distinct = distinct[(size[group] > 1) | (count[distinct] > SPAN) | hot]
+    distinct = distinct[(size[group] > 1) | (own[distinct] > 1) | hot]
     none = np.zeros(0, np.int64)
     strings = none.view(np.uint64), none, none
     if len(distinct):
@@ -201,8 +223,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in w.chunks(batch.column(0), SLICE_BYTES):
-                key, _, _, count, _ = fragments(texts)
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(key, 1 + (count > SPAN)).view(np.int64))], ["key"])
+                yield pa.RecordBatch.from_arrays([pa.array(smallest_grams(texts).view(np.int64))], ["key"])
 
     counts = stored(docs.select("text").mapInArrow(keys, "key long").groupBy("key")
                     .agg(F.count(F.lit(1)).alias("fragments")).where("fragments > 1"), "fragment-keys")
