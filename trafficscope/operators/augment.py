@@ -28,10 +28,13 @@ def field_text(name: str, line_col: str = "line") -> Column:
 
 
 def exact_rate(name: str, line_col: str | None = "line") -> Column:
-    """A rate field as an exact decimal: from its text when the line is at hand."""
-    if line_col:
-        return field_text(name, line_col).try_cast(EXACT_TYPE)
-    return F.col(name).try_cast(EXACT_TYPE)
+    """A rate field as an exact decimal: from its text when the line is at hand.
+
+    A rate too large for the type keeps its sign and becomes plus or minus 10**19.
+    """
+    rate = field_text(name, line_col) if line_col else F.col(name)
+    most = F.lit(1e19)
+    return F.coalesce(rate.try_cast(EXACT_TYPE), F.least(F.greatest(rate.try_cast("double"), -most), most).cast(EXACT_TYPE))
 
 
 def replicate(df: DataFrame, factor: int, copy_col: str = "copy") -> DataFrame:
@@ -48,8 +51,8 @@ def _step(seed: int, key_cols: list[str], field: str) -> Column:
 def jitter_count(x: Column, r: Column) -> Column:
     """``max(0, x + floor(r*x/10))`` with floor division rounding toward minus infinity."""
     n = r.cast("bigint") * x
-    floored = (n - F.pmod(n, F.lit(10))) / 10
-    return F.greatest(F.lit(0), x + floored.cast("bigint")).cast("bigint")
+    floored = F.call_function("div", n - F.pmod(n, F.lit(10)), F.lit(10))
+    return F.greatest(F.lit(0), x + floored).cast("bigint")
 
 
 def jitter_rate(x: Column, r: Column) -> Column:
@@ -88,7 +91,12 @@ def format_records(df: DataFrame, out: str = "line", line_col: str | None = None
             parts.append(c)
         elif name in RATE_FIELDS:
             exact = c if types.get(name, "").startswith("decimal") else exact_rate(name, line_col)
-            parts.append(exact.cast("decimal(38,2)").cast("string"))
+            text = exact.cast("decimal(38,2)").cast("string")
+            if not types.get(name, "").startswith("decimal"):  # a rate beyond the exact type
+                rate = field_text(name, line_col) if line_col else c
+                text = F.when(F.abs(rate.try_cast("double")) < 1e19, text).otherwise(
+                    F.coalesce(rate.try_cast("decimal(38,2)").cast("string"), rate.cast("string")))
+            parts.append(text)
         else:
             parts.append(c.cast("bigint").cast("string"))
     body = F.concat_ws(",", *parts)

@@ -40,8 +40,10 @@ _WELL_FORMED = (
     rf"^{DECIMAL_TEXT},[^,]+,[^,]+,[^,]*(?:,{DECIMAL_TEXT}){{{N_FIELDS - 4}}}(?:,[^,]+)?\z"
 )
 
-# Largest magnitude a whole-number field may have to fit a BIGINT.
-_BIGINT_LIMIT = 9.2e18
+# A double tells a whole number from its neighbours when its text has at most
+# this many characters; longer texts are judged digit by digit.
+_SHORT_NUMBER = 16
+_EXACT_DOUBLE = 9e15
 
 LINE = "__line_text"
 FIELDS = "__line_fields"
@@ -59,6 +61,18 @@ def _feature_texts(fields: Column) -> Column:
     return F.concat(F.slice(fields, 1, 1), F.slice(fields, 5, N_FIELDS - 4))
 
 
+def whole_number(text: Column) -> Column:
+    """The BIGINT that a decimal text stands for exactly; null if it has a fraction or is out of range."""
+    exact = text.try_cast("decimal(38,18)")
+    plain = F.when(text.rlike(r"\.[0-9]*[1-9]"), None).otherwise(F.substring_index(text, ".", 1).try_cast("bigint"))
+    return F.when(text.rlike("[eE]"), F.when(exact == F.floor(exact), exact.try_cast("bigint"))).otherwise(plain)
+
+
+def _is_whole(value: Column, text: Column) -> Column:
+    short = (F.length(text) <= _SHORT_NUMBER) & (F.abs(value) < _EXACT_DOUBLE)
+    return F.when(short, F.rint(value) == value).otherwise(whole_number(text).isNotNull())
+
+
 def parse_lines(df: DataFrame, text_col: str = "value") -> DataFrame:
     """Add ``error`` and the staging columns for the line in ``text_col``.
 
@@ -86,8 +100,7 @@ def parse_lines(df: DataFrame, text_col: str = "value") -> DataFrame:
     # the same checks unrolled into 61 conjunctions run about twice as slowly.
     finite = F.forall(values, lambda x: ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     whole = F.forall(F.array(*[F.lit(p) for p in _WHOLE_POS]),
-                     lambda p: (F.rint(F.get(values, p)) == F.get(values, p))
-                     & (F.abs(F.get(values, p)) < F.lit(_BIGINT_LIMIT)))
+                     lambda p: _is_whole(F.get(values, p), F.get(_feature_texts(fields), p)))
     n = F.size(fields)
     ok = F.col(_OK)
     error = (
@@ -113,7 +126,8 @@ def record_value(name: str) -> Column:
     v = F.get(values, FEATURE_FIELDS.index(name))
     if name in RATE_FIELDS:
         return v
-    return F.coalesce(F.get(fields, i).try_cast("bigint"), v.try_cast("bigint"))
+    text = F.get(fields, i)
+    return F.coalesce(F.when(F.abs(v) < _EXACT_DOUBLE, v.try_cast("bigint")), whole_number(text))
 
 
 def label_value() -> Column:

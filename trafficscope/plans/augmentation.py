@@ -71,6 +71,17 @@ def augmented_lines(spark: SparkSession, data_dir: str, factor: int = 3, seed: i
     return format_records(jittered.drop("line"), "line").select(*COPY_KEY, "line")
 
 
+def stored_augmented_lines(spark: SparkSession, data_dir: str, factor: int, seed: int) -> DataFrame:
+    """The augmented lines, computed once and kept as a table in the session's checkpoint folder."""
+    observation = Observation("augmentation")
+    path = new_run_dir(spark, "augmented-lines")
+    lines = augmented_lines(spark, data_dir, factor, seed, observation)
+    lines.write.parquet(path)
+    if factor > 0:
+        log.info("augmentation dropped %d malformed lines", observation.get.get("dropped", 0))
+    return spark.read.schema(lines.schema).parquet(path)
+
+
 def augment_history(spark: SparkSession, data_dir: str, factor: int = 3, seed: int = 42,
                     output_path: str | None = None, max_records: int = DEFAULT_MAX_RECORDS) -> DataFrame:
     """Enlarge the archive and write the copies as text chunks of bounded size.
@@ -80,19 +91,17 @@ def augment_history(spark: SparkSession, data_dir: str, factor: int = 3, seed: i
     Returns the augmented lines (the written files hold exactly their
     ``line`` values).
     """
-    lines = augmented_lines(spark, data_dir, factor, seed)
-    output_path = output_path or new_run_dir(spark, "augmented")
-    if not lines.isEmpty():
-        observation = Observation("augmentation")
-        write_chunks(augmented_lines(spark, data_dir, factor, seed, observation), output_path, max_records,
-                     check_empty=False)
-        log.info("augmentation dropped %d malformed lines", observation.get.get("dropped", 0))
+    lines = stored_augmented_lines(spark, data_dir, factor, seed)
+    write_chunks(lines, output_path or new_run_dir(spark, "augmented"), max_records)
     return lines
 
 
 def write_record_chunks(spark: SparkSession, data_dir: str, factor: int = 3, seed: int = 42,
                         max_records: int = DEFAULT_MAX_RECORDS, output_path: str | None = None) -> DataFrame:
-    """Write the augmented lines as bounded text files and read them back."""
+    """Write the augmented lines as bounded text files and read them back; none for a factor of 0."""
     path = output_path or new_run_dir(spark, "chunks")
-    write_chunks(augmented_lines(spark, data_dir, factor, seed), path, max_records)
+    lines = stored_augmented_lines(spark, data_dir, factor, seed)
+    write_chunks(lines, path, max_records)
+    if lines.isEmpty():
+        return lines.select("line")
     return spark.read.text(path).select(F.col("value").alias("line"))

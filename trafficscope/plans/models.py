@@ -16,9 +16,6 @@ from trafficscope.sources.models import (
     complete_versions, latest_complete_model as newest_complete, model_version, read_model_centers,
 )
 
-# Most centres a version may have for the all-pairs separation report.
-MAX_PAIRWISE_CENTERS = 10_000
-
 
 def latest_complete_model(spark: SparkSession, data_dir: str, below: int | None = None) -> DataFrame:
     """Rows of the newest completely written model version (the restart point)."""
@@ -45,16 +42,12 @@ def model_drift_between_versions(spark: SparkSession, data_dir: str) -> DataFram
 def centroid_separation(spark: SparkSession, data_dir: str, version: int = 3) -> DataFrame:
     """Distance between every pair of centres (i < j) of one model version.
 
-    The output is quadratic in k by definition, so the version's size is
-    checked first; it does not grow with the traffic.
+    The output is quadratic in k by definition; it does not grow with the traffic.
     """
     model = model_version(read_model_centers(spark, data_dir), version).select("cluster", "center")
-    k = model.limit(MAX_PAIRWISE_CENTERS + 1).count()
-    if k > MAX_PAIRWISE_CENTERS:
-        raise ValueError(f"model version {version} has more than {MAX_PAIRWISE_CENTERS} centres")
     a = model.select(F.col("cluster").alias("cluster_a"), F.col("center").alias("ca"))
     b = model.select(F.col("cluster").alias("cluster_b"), F.col("center").alias("cb"))
-    pairs = a.join(F.broadcast(b), F.col("cluster_a") < F.col("cluster_b"))
+    pairs = a.join(b, F.col("cluster_a") < F.col("cluster_b"))
     return pairs.select("cluster_a", "cluster_b", euclidean_distance(F.col("ca"), F.col("cb")).alias("distance"))
 
 

@@ -155,8 +155,8 @@ def extract_feature_vectors(spark: SparkSession, data_dir: str, topics=None) ->
 
 
 def traffic_distances(spark: SparkSession, data_dir: str, model_version: int | None = None,
-                      topics=None) -> tuple[DataFrame, ScoringModel]:
-    model = load_scoring_model(spark, data_dir, model_version)
+                      topics=None, strict_stats: bool = False) -> tuple[DataFrame, ScoringModel]:
+    model = load_scoring_model(spark, data_dir, model_version, strict_stats=strict_stats)
     features = extract_feature_vectors(spark, data_dir, topics)
     return distance_to_centroid(features, model.centers), model
 
@@ -178,7 +178,7 @@ def distance_to_centroid_query(spark: SparkSession, data_dir: str, model_version
 def attach_thresholds_query(spark: SparkSession, data_dir: str, model_version: int | None = None,
                             multiplier: float = 0.0) -> DataFrame:
     """Distances with the cluster's threshold, null when the cluster has none."""
-    scored, model = traffic_distances(spark, data_dir, model_version)
+    scored, model = traffic_distances(spark, data_dir, model_version, strict_stats=True)
     return attach_thresholds(scored, model.thresholds(multiplier)).select(
         *MESSAGE_KEY, "cluster", "distance", "threshold")
 
@@ -186,7 +186,7 @@ def attach_thresholds_query(spark: SparkSession, data_dir: str, model_version: i
 def classify_verdicts(spark: SparkSession, data_dir: str, model_version: int | None = None,
                       multiplier: float = 0.0) -> DataFrame:
     """Strict-threshold verdict of every scored message."""
-    scored, model = traffic_distances(spark, data_dir, model_version)
+    scored, model = traffic_distances(spark, data_dir, model_version, strict_stats=True)
     return classify(attach_thresholds(scored, model.thresholds(multiplier))).select(
         *MESSAGE_KEY, "distance", "threshold", "verdict")
 

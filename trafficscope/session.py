@@ -1,14 +1,13 @@
 """Session helpers: a tuned local session and the shared working folder.
 
 Jobs that must cut lineage or keep streaming state write under the folder the
-cluster names in ``spark.checkpoint.dir``.  Only when that setting is absent
-(a laptop or a test) does :func:`work_dir` create a private folder and register
-it, so a cluster deployment never falls back to machine-local storage.
+cluster names in ``spark.checkpoint.dir``.  Only a local session without that setting gets a
+private temporary folder; on a cluster :func:`work_dir` raises an error, since
+executors could not see such a folder.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,6 +50,9 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get().rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="trafficscope-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
@@ -75,7 +77,3 @@ def is_local_path(path: str) -> bool:
 def local_os_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
-
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_os_path(path), exist_ok=True)

@@ -41,18 +41,19 @@ def read_archive(spark, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_chunks(lines: DataFrame, path: str, max_records: int = 20_000_000, col: str = "line",
-                 check_empty: bool = True) -> None:
+def write_chunks(lines: DataFrame, path: str, max_records: int = 20_000_000, col: str = "line") -> None:
     """Write every line as text files of at most ``max_records`` lines each.
 
     Spark rolls a new file whenever a task reaches the limit, and the last,
-    partial file of each task is written too.  Nothing is written for an
-    empty input, so no file is empty (callers that already know the input is
-    non-empty pass ``check_empty=False``).
+    partial file of each task is written too.  The text writer makes a file
+    even when its first task has no rows; rebalancing leaves no such task.
+    Nothing is written for an empty input, which is evaluated twice: pass
+    stored rows.
     """
     if max_records < 1:
         raise ValueError("max_records must be at least 1")
     out = lines.select(F.col(col).alias("value"))
-    if check_empty and out.isEmpty():
+    if out.isEmpty():
         return
-    out.write.mode("overwrite").option("maxRecordsPerFile", str(int(max_records))).text(path)
+    (out.hint("rebalance").write.mode("overwrite")
+     .option("maxRecordsPerFile", str(int(max_records))).text(path))

@@ -9,10 +9,7 @@ accounting of what was published read the same rows and publish each once.
 
 from __future__ import annotations
 
-import json
-import os
 import sys
-import uuid
 from collections.abc import Callable
 from typing import Protocol
 
@@ -29,6 +26,9 @@ class PublishClient(Protocol):
 
     def close(self) -> None: ...
 
+    def abort(self) -> None:
+        """Called instead of ``close`` when the task fails; it will be tried again."""
+
 
 ClientFactory = Callable[[], PublishClient]
 
@@ -42,8 +42,10 @@ def publish(df: DataFrame, client_factory: ClientFactory, channel_col: str = "ch
         try:
             for row in rows:
                 client.publish(row[0], row[1])
-        finally:
-            client.close()
+        except BaseException:
+            client.abort()
+            raise
+        client.close()
 
     df.select(channel_col, message_col).foreachPartition(send)
 
@@ -59,40 +61,14 @@ def publish_batch(df: DataFrame, client_factory: ClientFactory) -> DataFrame:
     return batch
 
 
-def read_published(spark, folder: str) -> DataFrame:
-    """What a :class:`FileChannelPublisher` sent: one row per publication."""
-    return spark.read.schema("channel string, message string").json(f"{folder.rstrip('/')}/*.jsonl")
-
-
-class FileChannelPublisher:
-    """A publish client factory that appends JSON lines to files in a folder.
-
-    Each client writes its own file, named uniquely, and renames it into place
-    on close, so a retried task never leaves a half-written file.  Useful where
-    no message broker is available and in tests.
-    """
-
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def __call__(self) -> "_FileClient":
-        return _FileClient(self.folder)
-
+def publish_to_files(df: DataFrame, folder: str) -> None:
+    """Publish as JSON lines in a shared folder; Spark commits them only when every task has succeeded."""
+    df.select("channel", "message").write.mode("overwrite").json(folder)
 
-class _FileClient:
-    def __init__(self, folder: str):
-        os.makedirs(folder, exist_ok=True)
-        name = uuid.uuid4().hex
-        self._tmp = os.path.join(folder, f".{name}.tmp")
-        self._final = os.path.join(folder, f"{name}.jsonl")
-        self._fh = open(self._tmp, "w", encoding="utf-8")
-
-    def publish(self, channel: str, message: str) -> None:
-        self._fh.write(json.dumps({"channel": channel, "message": message}, ensure_ascii=False) + "\n")
 
-    def close(self) -> None:
-        self._fh.close()
-        os.replace(self._tmp, self._final)
+def read_published(spark, folder: str) -> DataFrame:
+    """What was published to files under ``folder``: one row per publication."""
+    return spark.read.schema("channel string, message string").option("recursiveFileLookup", "true").json(folder)
 
 
 class RedisPublisher:
@@ -123,3 +99,6 @@ class _RedisClient:
     def close(self) -> None:
         if self._pending:
             self._pipe.execute()
+
+    def abort(self) -> None:
+        """Drop what has not been sent; the retried task sends its rows again."""

@@ -14,6 +14,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_stream_path(data_dir: str, name: str) -> str:
+    """Path of a table for a file stream.
+
+    It is written as a pattern, since the file source takes a folder or a
+    pattern but no plain path to a file, and a table may be either.
+    """
+    return f"{data_dir.rstrip('/')}/{name}[.]parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one stored table."""
     return spark.read.parquet(table_path(data_dir, name))

@@ -16,7 +16,7 @@ from pyspark.sql.types import (
     BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
-from trafficscope.sources.tables import distinct_by, read_table
+from trafficscope.sources.tables import distinct_by, read_table, table_stream_path
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
@@ -73,9 +73,8 @@ def read_traffic_stream(spark: SparkSession, source: str = "parquet", path: str
 
 def read_traffic_folder_stream(spark: SparkSession, data_dir: str, topics=None,
                                **options: str) -> DataFrame:
-    """Stream the stored traffic feed of ``data_dir`` as a file source."""
-    return read_traffic_stream(spark, "parquet", data_dir, topics,
-                               pathGlobFilter=f"{TRAFFIC_TABLE}.parquet", **options)
+    """Stream the stored traffic feed, one file or a folder of part files, as a file source."""
+    return read_traffic_stream(spark, "parquet", table_stream_path(data_dir, TRAFFIC_TABLE), topics, **options)
 
 
 def decode_messages(df: DataFrame) -> DataFrame:
