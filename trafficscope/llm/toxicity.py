@@ -25,7 +25,7 @@ VOCABULARY = 1_000
 EXAMPLES = 20_000
 MIN_DOCUMENTS = 5
 MIN_CHI2 = 30.0
-NEIGHBOURS = 15
+NEIGHBOURS = 31
 BLOCK = 128
 THRESHOLD = 0.7
 
