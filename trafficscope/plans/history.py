@@ -177,25 +177,31 @@ def cluster_label_purity(spark: SparkSession, data_dir: str, model_version: int
         (F.col("c") / F.col("n")).alias("top_share"))
 
 
-def history_distances(spark: SparkSession, data_dir: str, model_version: int | None = 3) -> DataFrame:
-    model = load_scoring_model(spark, data_dir, model_version)
+def history_distances(spark: SparkSession, data_dir: str, model_version: int | None = 3,
+                      store_path: str | None = None) -> DataFrame:
+    model = load_scoring_model(spark, data_dir, model_version, store_path=store_path)
     return distance_to_centroid(valid_history_records(spark, data_dir), model.centers)
 
 
 def build_cluster_stats(spark: SparkSession, data_dir: str, model_version: int = 3,
-                        output_path: str | None = None) -> DataFrame:
+                        output_path: str | None = None, store_path: str | None = None) -> DataFrame:
     """Per-cluster count, mean and population deviation of archived-record distance.
 
     The statistics are also written as headerless
     ``cluster,mean_distance,stddev_distance`` text lines, the form thresholds
     are loaded from, to ``output_path`` (default: ``stats_version=V`` in a
-    fresh folder under the session's checkpoint folder).  The statistics are
-    persisted so that writing and returning them share one evaluation.
+    fresh folder under the session's checkpoint folder).  With ``store_path``
+    the model is read from that store and its statistics are kept beside it,
+    where scoring finds them.  The statistics are persisted so that writing and
+    returning them share one evaluation.
     """
     from trafficscope.operators.distances import distance_stats
     from trafficscope.session import new_run_dir
+    from trafficscope.sinks.model_store import ModelStore
 
-    stats = distance_stats(history_distances(spark, data_dir, model_version)).persist()
+    stats = distance_stats(history_distances(spark, data_dir, model_version, store_path)).persist()
+    if output_path is None and store_path:
+        output_path = ModelStore(spark, store_path).stats_version_path(model_version)
     path = output_path or f"{new_run_dir(spark, 'stats')}/stats_version={int(model_version)}"
     write_stats_lines(stats, path)
     return stats

@@ -24,6 +24,7 @@ from trafficscope.operators.thresholds import (
     attach_thresholds, classify, compute_thresholds, version_stats,
 )
 from trafficscope.schema import DEFAULT_DIM, DEFAULT_K
+from trafficscope.sinks.model_store import ModelStore
 from trafficscope.sources.models import latest_complete_model, model_version, read_model_centers
 from trafficscope.sources.tables import read_table
 from trafficscope.sources.traffic import (
@@ -49,13 +50,17 @@ class ScoringModel:
 
 def load_scoring_model(spark: SparkSession, data_dir: str, version: int | None = None,
                        strict_stats: bool = False, k: int = DEFAULT_K,
-                       dim: int = DEFAULT_DIM) -> ScoringModel:
+                       dim: int = DEFAULT_DIM, store_path: str | None = None) -> ScoringModel:
     """Centres of ``version`` (default: newest complete) and its statistics.
 
     A rejected statistics version gives no thresholds, so every record of that
-    model is normal; with ``strict_stats`` it raises instead.
+    model is normal; with ``strict_stats`` it raises instead.  Both come from the
+    stored tables or, with ``store_path``, from the model store that fitting,
+    training and :func:`~trafficscope.plans.history.build_cluster_stats` write.
     """
-    models = read_model_centers(spark, data_dir)
+    store = ModelStore(spark, store_path, k, dim) if store_path else None
+    models = store.all_versions() if store else read_model_centers(spark, data_dir)
+    stats_lines = store.stats_lines() if store else read_table(spark, data_dir, "cluster_stats")
     if version is None:
         rows = collect_model_rows(latest_complete_model(models, None, k, dim), dim, ("model_version",))
         if not rows:
@@ -67,7 +72,7 @@ def load_scoring_model(spark: SparkSession, data_dir: str, version: int | None =
         centers = collect_centers(model_version(models, v), dim)
     if centers.k == 0:
         raise ValueError(f"model version {v} has no centres")
-    stats = version_stats(read_table(spark, data_dir, "cluster_stats"), v, k, strict=strict_stats)
+    stats = version_stats(stats_lines, v, k, strict=strict_stats)
     return ScoringModel(version=v, centers=centers, stats=materialize_small(stats, k))
 
 
@@ -123,14 +128,14 @@ def scored_traffic(spark: SparkSession, data_dir: str, model: ScoringModel,
 
 
 def score_traffic_batch(spark: SparkSession, data_dir: str, model_version: int | None = None,
-                        multiplier: float = 0.0, topics=None) -> DataFrame:
-    """Score every valid traffic message against the newest complete model.
+                        multiplier: float = 0.0, topics=None, store_path: str | None = None) -> DataFrame:
+    """Score every valid traffic message against the newest complete model, stored or in ``store_path``.
 
     One row per valid distinct message: nearest cluster, its distance, the
     cluster's threshold (null without statistics), the verdict, and the
     channel and message it is published as.
     """
-    model = load_scoring_model(spark, data_dir, model_version)
+    model = load_scoring_model(spark, data_dir, model_version, store_path=store_path)
     return scored_traffic(spark, data_dir, model, multiplier, topics).select(*SCORED_COLUMNS)
 
 

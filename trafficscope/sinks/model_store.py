@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficscope.schema import DEFAULT_DIM, DEFAULT_K
@@ -64,8 +64,14 @@ class ModelStore:
     def read(self, version: int) -> DataFrame:
         return model_version(self.all_versions(), version)
 
-    def write_stats_lines(self, lines: DataFrame, version: int) -> str:
-        """Write headerless statistics text lines as statistics version ``version``."""
-        out = f"{self.stats_path}/stats_version={int(version)}"
-        lines.coalesce(1).write.mode("overwrite").text(out)
-        return out
+    def stats_version_path(self, version: int) -> str:
+        return f"{self.stats_path}/stats_version={int(version)}"
+
+    def stats_lines(self) -> DataFrame:
+        """Every stored statistics line, as ``stats_version, line_no, line``."""
+        if not self._exists(self.stats_path):
+            return self.spark.createDataFrame([], "stats_version bigint, line_no int, line string")
+        lines = self.spark.read.schema("value string, stats_version bigint").text(self.stats_path)
+        # a version has one line per cluster, so numbering its lines in one task is cheap
+        order = Window.partitionBy("stats_version").orderBy(F.monotonically_increasing_id())
+        return lines.select("stats_version", F.row_number().over(order).alias("line_no"), F.col("value").alias("line"))
