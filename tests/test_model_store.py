@@ -1,4 +1,4 @@
-"""Fitting, statistics and scoring share one model store; evolving thresholds judge the next batch."""
+"""Fitting, statistics and scoring share one model store; each batch is judged by what came before it."""
 
 import os
 
@@ -9,7 +9,7 @@ from trafficscope.plans.history import build_cluster_stats
 from trafficscope.plans.models import fit_history_model
 from trafficscope.plans.scoring import score_traffic_batch
 from trafficscope.sources.traffic import read_traffic_stream
-from trafficscope.streaming.jobs import evolve_thresholds_stream
+from trafficscope.streaming.jobs import evolve_thresholds_stream, score_and_learn_stream, train_then_score_stream
 
 
 def test_fitted_model_and_its_statistics_score_traffic(spark, small_dir, tmp_dir):
@@ -24,10 +24,19 @@ def test_fitted_model_and_its_statistics_score_traffic(spark, small_dir, tmp_dir
         assert r["verdict"] == ("anomalous" if above else "normal")
 
 
+def _in_batches(spark, data_dir, folder, n):
+    """The stored feed as a stream of ``n`` batches that share no message."""
+    spark.read.parquet(f"{data_dir}/traffic_feed.parquet").repartition(n, "offset").write.parquet(folder)
+    return read_traffic_stream(spark, "parquet", folder, max_files_per_trigger=1)
+
+
+def _distances(rows):
+    return {(r["topic"], r["partition"], r["offset"]): (r["cluster"], r["distance"]) for r in rows.collect()}
+
+
 def test_each_batch_is_scored_with_the_thresholds_before_it(spark, small_dir, tmp_dir):
-    feed, work = os.path.join(tmp_dir, "feed"), os.path.join(tmp_dir, "work")
-    spark.read.parquet(f"{small_dir}/traffic_feed.parquet").repartition(3, "offset").write.parquet(feed)
-    stream = read_traffic_stream(spark, "parquet", feed, max_files_per_trigger=1)
+    work = os.path.join(tmp_dir, "work")
+    stream = _in_batches(spark, small_dir, os.path.join(tmp_dir, "feed"), 3)
     evolve_thresholds_stream(spark, small_dir, work_path=work, stream=stream)
     results = spark.read.parquet(f"{work}/results")
     state = spark.read.parquet(f"{work}/state/stats")
@@ -38,3 +47,24 @@ def test_each_batch_is_scored_with_the_thresholds_before_it(spark, small_dir, tm
     assert used
     for r in used:
         assert r["threshold"] == pytest.approx(after.get((r["batch_id"] - 1, r["cluster"])))
+
+
+def test_each_batch_is_scored_with_the_model_learned_before_it(spark, small_dir, tmp_dir):
+    work = os.path.join(tmp_dir, "work")
+    stream = _in_batches(spark, small_dir, os.path.join(tmp_dir, "feed"), 2)
+    model = score_and_learn_stream(spark, small_dir, work_path=work, start_version=3, stream=stream)
+    assert {r[0] for r in model.select("model_version").distinct().collect()} == {5}
+    results = spark.read.parquet(f"{work}/results")
+    for batch in (0, 1):
+        expected = _distances(score_traffic_batch(spark, small_dir, 3 + batch, store_path=f"{work}/store"))
+        found = _distances(results.where(F.col("batch_id") == batch))
+        assert found and all(expected[key] == pytest.approx(value) for key, value in found.items())
+
+
+def test_training_files_of_a_batch_come_before_its_traffic(spark, small_dir, tmp_dir):
+    found = _distances(train_then_score_stream(spark, small_dir, work_path=tmp_dir))
+    expected = _distances(score_traffic_batch(spark, small_dir, store_path=f"{tmp_dir}/store"))
+    stored = _distances(score_traffic_batch(spark, small_dir, 3))
+    assert found.keys() == expected.keys()
+    assert all(expected[key] == pytest.approx(value) for key, value in found.items())
+    assert any(stored[key] != pytest.approx(value) for key, value in found.items())
