@@ -203,7 +203,7 @@ def test_nearest_examples_are_exact():
         q = np.zeros(30)
         q[t] = index.weights(t, n)
         cosine = (dense @ q).round(12)
-        assert index.nearest(t, n)[0].tolist() == np.lexsort((np.arange(700), -cosine))[:15].tolist()
+        assert index.nearest(t, n, 15)[0].tolist() == np.lexsort((np.arange(700), -cosine))[:15].tolist()
 
 
 def test_toxicity(spark):
