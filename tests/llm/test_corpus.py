@@ -131,6 +131,21 @@ def test_benchmark_leaks(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(1, 7), (2, 7)}
 
 
+def leaks(spark, docs, items):
+    found = benchmark_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                            spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert len({(r["doc_id"], r["item_id"]) for r in found}) == len(found)
+    return {(r["doc_id"], r["item_id"]) for r in found}
+
+
+def test_leaks_with_other_names_or_further_words(spark):
+    names = "Tom has 12 apples. Tom buys 5 more apples. How many apples does Tom have now?"
+    words = prose(40).split()
+    longer = " ".join(words[:20] + ["indeed"] + words[20:])
+    docs = [f"{prose(20)}. {names.replace('Tom', 'Anna')} {prose(9)}", f"{prose(30)} {longer} {prose(30)}", prose(90), names.lower()]
+    assert leaks(spark, docs, [names, " ".join(words)]) == {(0, 0), (1, 1), (3, 0)}
+
+
 def test_marginals_are_exact():
     for _ in range(20):
         n = RANDOM.randint(1, 7)

@@ -4,7 +4,7 @@ Texts become templates: a number, a name or a unit after a number turns into a
 typed placeholder, whose value is kept aside as a slot.  Windows of template
 words are joined by hash.  Along each alignment of an item with a document the
 slots must agree: one value of the item always stands for one value of the
-document.  An alignment that covers enough of the item's windows is a leak.
+document.  Alignments that together cover enough of the item's windows are a leak.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from trafficscope.llm import words as w
 from trafficscope.llm.bloom import BloomFilter
@@ -46,17 +46,22 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(w.words(pa.array([" ".join(UNITS)])).hash)
 
 
-def templates(texts: pa.Array, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(template word, slot value or 0, row) for each word; runs of one placeholder become one word.
+def templates(texts: pa.Array, units: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """(template word, slot value or 0, row, first word, free) of each template word, for every reading of the texts.
 
-    A name is a capitalised word within a sentence; words in capitals throughout are ordinary words.
+    A name is a capitalised word; words in capitals throughout are ordinary
+    words.  The first word of a sentence may be either, so one reading takes it
+    as an ordinary word and one as a name.  Runs of one placeholder become one
+    word.  A slot is free if its value may differ from that of equal slots: at
+    the start of a sentence, where an ordinary word may stand, and at the end
+    of a text, where a run may go on in another text.
     """
     texts = w.clean(texts)
     lower = w.words(texts)
     data, _ = w.buffer(texts)
     start, end = w.bounds(data)
     if not len(start):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return
     new_row = np.ones(len(start), dtype=bool)
     new_row[1:] = lower.row[1:] != lower.row[:-1]
     stops = np.concatenate(([0], np.cumsum(_STOP[data])))
@@ -65,73 +70,108 @@ def templates(texts: pa.Array, units: np.ndarray) -> tuple[np.ndarray, np.ndarra
     digits = np.concatenate(([0], np.cumsum(_DIGITS[data])))
     number = digits[end] - digits[start] == end - start
     second = data[np.minimum(start + 1, len(data) - 1)]
-    name = ~opens & _UPPER[data[start]] & (end - start > 1) & ~_UPPER[second]
+    capital = _UPPER[data[start]] & (end - start > 1) & ~_UPPER[second]
     unit = np.zeros(len(start), dtype=bool)
     after = np.flatnonzero(number[:-1] & ~new_row[1:]) + 1
     unit[after] = np.isin(lower.hash[after], units)
-    word = np.select([number, unit, name], [NUMBER, UNIT, NAME], lower.hash)
-    slot = np.where(number | unit | name, lower.hash, np.uint64(0))
-    first = np.ones(len(word), dtype=bool)
-    first[1:] = new_row[1:] | (word[1:] != word[:-1]) | (slot[1:] == 0)
-    head = np.flatnonzero(first)
-    return word[head], np.add.reduceat(slot, head), lower.row[head]
+    for name in (capital & ~opens, capital):
+        word = np.select([number, unit, name], [NUMBER, UNIT, NAME], lower.hash)
+        slot = np.where(number | unit | name, lower.hash, np.uint64(0))
+        first = new_row | (name & opens)
+        first[1:] |= (word[1:] != word[:-1]) | (slot[1:] == 0)
+        head = np.flatnonzero(first)
+        free = (name & opens)[head]
+        free[np.append(new_row[head][1:], True)] = True
+        yield word[head], np.add.reduceat(slot, head), lower.row[head], head, free
 
 
 def template_windows(docs: DataFrame, size: int, only: BloomFilter | None = None) -> DataFrame:
-    """(id, start, window, slots) of every window of ``size`` template words, from (id, text).
+    """(id, reading, start, word, window, slots) of every window of ``size`` template words, from (id, text).
 
+    ``start`` counts template words and ``word`` the words of the text.
     ``slots`` holds the values of the window's placeholders in order.  Windows
-    with more than ``MOST_SLOTS`` placeholders, and those that ``only`` excludes, are left out.
+    with more than ``MOST_SLOTS`` placeholders, and those that ``only`` excludes,
+    are left out.  Without ``only``, every free slot has a value of its own.
     """
     units = _unit_hashes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in w.chunks(batch.column(1), SLICE_BYTES):
-                word, slot, row = templates(texts, units)
-                window, first = w.windows(word, row, size)
-                if only is not None:
-                    hit = only.contains(window)
-                    window, first = window[hit], first[hit]
-                filled = slot[first[:, None] + np.arange(size)] if len(first) else np.zeros((0, size), np.uint64)
-                slots = (filled != 0).sum(axis=1)
-                keep = slots <= MOST_SLOTS
-                window, first, filled, slots = window[keep], first[keep], filled[keep], slots[keep]
-                begin = np.searchsorted(row, np.arange(len(texts)))
-                offsets = np.concatenate(([0], np.cumsum(slots))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    pc.take(batch.column(0), pa.array(at + row[first])),
-                    pa.array((first - begin[row[first]]).astype(np.int64)), pa.array(window.view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(filled[filled != 0].view(np.int64))),
-                ], ["id", "start", "window", "slots"])
+                for reading, (word, slot, row, head, free) in enumerate(templates(texts, units)):
+                    window, first = w.windows(word, row, size)
+                    window = w.mix(window + np.uint64(reading))
+                    if only is None:
+                        own = np.flatnonzero(free & (slot != 0))
+                        slot[own] = w.mix(slot[own] + own.astype(np.uint64))
+                    else:
+                        hit = only.contains(window)
+                        window, first = window[hit], first[hit]
+                    filled = slot[first[:, None] + np.arange(size)] if len(first) else np.zeros((0, size), np.uint64)
+                    slots = (filled != 0).sum(axis=1)
+                    keep = slots <= MOST_SLOTS
+                    window, first, filled, slots = window[keep], first[keep], filled[keep], slots[keep]
+                    begin = np.searchsorted(row, np.arange(len(texts)))[row[first]]
+                    offsets = np.concatenate(([0], np.cumsum(slots))).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays([
+                        pc.take(batch.column(0), pa.array(at + row[first])),
+                        pa.array(np.full(len(first), reading, dtype=np.int32)),
+                        pa.array((first - begin).astype(np.int64)), pa.array((head[first] - head[begin]).astype(np.int64)),
+                        pa.array(window.view(np.int64)),
+                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(filled[filled != 0].view(np.int64))),
+                    ], ["id", "reading", "start", "word", "window", "slots"])
 
     id_type = docs.schema[0].dataType.simpleString()
-    return docs.mapInArrow(cut, f"id {id_type}, start long, window long, slots array<long>")
+    return docs.mapInArrow(cut, f"id {id_type}, reading int, start long, word long, window long, slots array<long>")
+
+
+def _with_neighbours(alignments: DataFrame) -> DataFrame:
+    """``alignments`` with the windows that others nearby add, as far as their slots agree.
+
+    Words put into a copy or left out of it split it into several alignments.
+    They begin no further apart than the item is long.
+    """
+    near = (Window.partitionBy("doc_id", "item_id", "reading").orderBy(F.col("begin") / F.col("size"))
+            .rangeBetween(-1, 1))
+    agree = F.expr("""filter(others, o -> NOT exists(o.slots, a -> exists(slots, b ->
+                      a.item_slots = b.item_slots AND a.slots <> b.slots)))""")
+    return (alignments.withColumn("others", F.collect_list(F.struct("starts", "slots")).over(near))
+            .withColumn("starts", F.array_distinct(F.flatten(agree["starts"]))).drop("others"))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
-    """(doc_id, item_id, start, windows, coverage) for each benchmark item found in a document.
+    """(doc_id, item_id, start, windows, coverage) for each place where a document contains a benchmark item.
 
-    ``start`` is the template word of the document where the item would begin.
+    ``start`` is the word of the document where the item would begin.
     Items with fewer than ``WINDOW`` template words, null or empty texts never
     match.  Repeated rows are reported once; further columns are ignored.
     """
     items = stored(template_windows(benchmark.select("item_id", "text").distinct(), WINDOW)
-                   .toDF("item_id", "item_start", "window", "item_slots"), "benchmark-windows")
+                   .toDF("item_id", "reading", "item_start", "item_word", "window", "item_slots"), "benchmark-windows")
     found = template_windows(docs.select("doc_id", "text"), WINDOW, BloomFilter(items.select("window")))
-    place = ["doc_id", "item_id", "begin"]
-    hits = stored(found.withColumnRenamed("id", "doc_id").join(items, "window")
-                  .select("doc_id", "item_id", (F.col("start") - F.col("item_start")).alias("begin"), "item_start",
-                          F.arrays_zip("item_slots", "slots").alias("slots")), "template-hits")
+    hits = (found.drop("reading").withColumnRenamed("id", "doc_id").join(items, "window")
+            .select("doc_id", "item_id", "reading", (F.col("start") - F.col("item_start")).alias("begin"), "item_start",
+                    (F.col("word") - F.col("item_word")).alias("place"),
+                    F.arrays_zip("item_slots", "slots").alias("slots")))
+    size = items.groupBy("item_id", "reading").agg(F.count_distinct("item_start").alias("size"))
     # an item value that stands for two document values breaks the alignment
-    clashes = (hits.select(*place, F.explode("slots").alias("slot")).groupBy(*place, "slot.item_slots")
-               .agg(F.min("slot.slots").alias("low"), F.max("slot.slots").alias("high"))
-               .where("low <> high").select(*place).distinct())
-    matched = hits.groupBy(*place).agg(F.count_distinct("item_start").alias("windows"))
-    size = items.groupBy("item_id").agg(F.count_distinct("item_start").alias("size"))
-    return (matched.join(clashes, place, "left_anti").join(size, "item_id")
-            .withColumn("coverage", F.col("windows") / F.col("size")).where(F.col("coverage") >= coverage)
-            .select("doc_id", "item_id", F.col("begin").alias("start"), "windows", "coverage"))
+    alignments = stored(hits.groupBy("doc_id", "item_id", "reading", "begin")
+                        .agg(F.collect_set("item_start").alias("starts"), F.min_by("place", "item_start").alias("place"),
+                             F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
+                        .where(F.size(F.array_distinct("slots.item_slots")) == F.size("slots"))
+                        .join(size, ["item_id", "reading"]), "alignments")
+    whole = F.size("starts") >= coverage * F.col("size")
+    leaks = alignments.where(whole).unionByName(_with_neighbours(alignments.where(~whole)).where(whole))
+    # readings and neighbours that found the same copy
+    in_order = Window.partitionBy("doc_id", "item_id").orderBy("place")
+    apart = F.coalesce(F.col("place") - F.lag("place").over(in_order) > F.col("size"), F.lit(True))
+    windows = F.size("starts")
+    return (leaks.select("doc_id", "item_id", F.struct((windows / F.col("size")).alias("coverage"), windows.cast("long").alias("windows"),
+                                                       (-F.col("place")).alias("before")).alias("leak"),
+                         "place", apart.cast("int").alias("apart"))
+            .withColumn("copy", F.sum("apart").over(in_order))
+            .groupBy("doc_id", "item_id", "copy").agg(F.max("leak").alias("leak"))
+            .select("doc_id", "item_id", (-F.col("leak.before")).alias("start"), "leak.windows", "leak.coverage"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
