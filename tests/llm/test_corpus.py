@@ -146,6 +146,14 @@ def test_leaks_with_other_names_or_further_words(spark):
     assert leaks(spark, docs, [names, " ".join(words)]) == {(0, 0), (1, 1), (3, 0)}
 
 
+def test_leaks_of_short_items_and_of_many_numbers(spark):
+    recipe = "Mix 3 kg flour, 2 kg sugar, 1 kg butter, 4 kg nuts"
+    items = [recipe, "What is the capital of France?", "Add 1 g, 2 g, 3 g, 4 g, 5 g"]
+    docs = [f"{prose(20)}. {item} {prose(9)}" for item in items]
+    docs += [re.sub(r"\d", lambda n: str(int(n[0]) + 4), recipe), "What is the capital of Spain?", "the capital of France", prose(90)]
+    assert leaks(spark, docs, items) == {(0, 0), (1, 1), (2, 2), (3, 0)}
+
+
 def test_marginals_are_exact():
     for _ in range(20):
         n = RANDOM.randint(1, 7)
