@@ -89,8 +89,8 @@ def test_components_of_chains(spark):
 
 
 def test_repeated_lines(spark, rows, docs):
-    lines, cut, size = {i: t.split("\n") for i, t in rows if t is not None}, {i: set() for i, _ in rows}, 1
-    while size <= 1024:
+    lines, cut = {i: t.split("\n") for i, t in rows if t is not None}, {i: set() for i, _ in rows}
+    for size in range(1, 1025):
         seen = set()
         for i, text in lines.items():
             for at in range(len(text) - size + 1):
@@ -98,7 +98,6 @@ def test_repeated_lines(spark, rows, docs):
                 if run in seen and sum(map(len, run)) >= 150:
                     cut[i].update(range(at, at + size))
                 seen.add(run)
-        size *= 2
     want = {(i, t if t is None else "\n".join(x for at, x in enumerate(lines[i]) if at not in cut[i]), len(cut[i])) for i, t in rows}
     result = remove_repeated_lines(docs)
     assert result.columns == [*docs.columns, "removed_lines"]
@@ -106,6 +105,14 @@ def test_repeated_lines(spark, rows, docs):
     assert sum(map(len, cut.values())) > 20
 
 
+@pytest.mark.parametrize("lines, width", [(3, 70), (7, 37), (5, 31), (1, 150), (4, 37)])
+def test_repeated_runs_of_any_number_of_lines(spark, lines, width):
+    shared = "\n".join(prose(width)[:width - 1] + "." for _ in range(lines))
+    docs = spark.createDataFrame([(i, f"{prose(9)}\n{shared}\n{prose(9)}") for i in range(3)], "doc_id long, text string")
+    removed = {r["doc_id"]: r["removed_lines"] for r in remove_repeated_lines(docs).collect()}
+    assert removed == {0: 0} | dict.fromkeys((1, 2), lines if lines * width >= 150 else 0)
+
+
 def test_repeated_strings(spark, rows, docs):
     seen, want = set(), {}
     for i, text in rows:
