@@ -183,6 +183,14 @@ def test_page_text_of_stored_pages(spark, small_dir):
     assert html_text.page_text(None) == html_text.page_text("") == html_text.page_text("<p></p>") == ""
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<body><div>", "<main>"])
+def test_page_text_without_end_of_head(start):
+    story = "".join(f"<p>{prose(40)}.</p>" for _ in range(4))
+    head = "<!doctype html><html><head><meta charset=utf-8><title>Name</title><script>let a = 1</script>"
+    page = f"{start}<article><h1>Title</h1>{story}</article>"
+    assert html_text.page_text(head + page) == html_text.page_text(f"{head}</head>{page}") != ""
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_tokens_equal_the_library(name):
     path = bpe.tokenizer_file(name)

@@ -26,6 +26,8 @@ BLOCKS = set("""html body main article section div nav header footer aside menu
 blockquote pre ul ol li dl dt dd table caption thead tbody tfoot tr td th figure figcaption address details summary
 hr center dialog hgroup search button""".split())
 UNSEEN = set("head title script style noscript template textarea select option svg iframe object canvas".split())
+#: Any other element, and any text, ends a head whose end tag is left out.
+IN_HEAD = set("title base link meta style script noscript template".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: A start tag closes the nearest open element of the second set, unless one of the third lies between.
 _CELLS = {"td", "th"}
@@ -89,8 +91,16 @@ class _Page(HTMLParser):
                 return None
         return None
 
+    def _leave_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         marked = tag.startswith("~")
+        if tag == "body" and (head := self._nearest({"head"}, {"template"})) is not None:
+            self._close(head)
+        elif tag not in IN_HEAD:
+            self._leave_head()
         if tag in BLOCKS:
             if (p := self._nearest({"p"}, {"td", "th", "button"})) is not None:
                 self._close(p)
@@ -99,8 +109,6 @@ class _Page(HTMLParser):
             self._end_block()
         elif tag == "br":
             self.text.append(" ")
-        elif tag == "body":
-            self._close(0)
         if tag in VOID:
             return
         node = self.open[-1][1] if self.open else 0
@@ -120,6 +128,8 @@ class _Page(HTMLParser):
             self._close(at)
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._leave_head()
         if not self.unseen:
             self.text.append(data)
             node = self.nodes[self.open[-1][1] if self.open else 0]
