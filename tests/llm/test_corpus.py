@@ -82,6 +82,13 @@ def test_near_duplicates(spark, rows, docs):
     assert (1 - 0.8**4) ** band_count(0.8) < 1e-4
 
 
+def test_near_duplicates_in_buckets_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr("trafficscope.llm.near_duplicates.BLOCK_NGRAMS", 200)
+    texts = [prose(200) for _ in range(8)]
+    docs = spark.createDataFrame([(i, texts[i // 2] + " end" * (i % 2)) for i in range(16)], "doc_id long, text string")
+    assert {tuple(r) for r in near_duplicates(docs).collect()} == {(i, i - i % 2, 1) for i in range(16)}
+
+
 def test_components_of_chains(spark):
     chain = [(i, i + 1) for i in range(20)] + [(50, 40), (45, 50), (60, 60)]
     found = {tuple(r) for r in connected_components(spark.createDataFrame(chain, "x long, y long")).collect()}

@@ -74,6 +74,8 @@ def signatures(grams: np.ndarray, begin: np.ndarray, bands: int, rows: int = ROW
 def overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
     """Sizes of the intersections of all sets in ``a`` with all in ``b``."""
     result = np.zeros((len(a), len(b)), dtype=np.float32)
+    if not a or not b:  # a block may have no texts
+        return result
     rows = [np.repeat(np.arange(len(x)), [len(s) for s in x]) for x in (a, b)]
     values = [np.concatenate(x) for x in (a, b)]
     shared = np.intersect1d(*values)
