@@ -19,7 +19,7 @@ from trafficscope.llm.decontaminate import benchmark_leaks
 from trafficscope.llm.exact_dedup import exact_duplicates
 from trafficscope.llm.language import identify_languages
 from trafficscope.llm.line_dedup import remove_repeated_lines
-from trafficscope.llm.near_duplicates import band_count, near_duplicates
+from trafficscope.llm.near_duplicates import band_count, keep_one_of_each, near_duplicates
 from trafficscope.llm.quality import keep_good_documents, score_documents
 from trafficscope.llm.substring_dedup import remove_repeated_strings
 from trafficscope.llm.toxicity import ExampleIndex, toxicity
@@ -89,6 +89,12 @@ def test_near_duplicates_in_buckets_of_many_blocks(spark, monkeypatch):
     assert {tuple(r) for r in near_duplicates(docs).collect()} == {(i, i - i % 2, 1) for i in range(16)}
 
 
+def test_one_text_without_words_stays(spark):
+    rows = [(1, "same few words"), (2, ""), (3, None), (4, "same few words"), (5, " \n"), (6, "others")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"] for r in keep_one_of_each(docs).collect()} == {1, 2, 6}
+
+
 def test_components_of_chains(spark):
     chain = [(i, i + 1) for i in range(20)] + [(50, 40), (45, 50), (60, 60)]
     found = {tuple(r) for r in connected_components(spark.createDataFrame(chain, "x long, y long")).collect()}

@@ -147,14 +147,16 @@ def verify_block(table: pa.Table, similarity: float) -> pa.Table:
     return pa.table({"text_id": ids[seen], "first_id": ids[root[seen]], "links": links[seen].astype(np.int64)})
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, size: int = WORDS) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, size: int = WORDS,
+                    wordless_alike: bool = False) -> DataFrame:
     """(doc_id, class_id, n_links) for every document.
 
     Documents whose sets of ``size``-word n-grams have a Jaccard similarity of
     at least ``similarity`` are linked; ``n_links`` counts a document's links
     and ``class_id`` is the smallest doc_id that it is linked to through any
     chain.  Words are compared in lower case without punctuation.  Texts that
-    are null or have no words are linked to nothing.  doc_id is an integer;
+    are null or have no words are linked to nothing; if ``wordless_alike``, they
+    share a class nevertheless.  doc_id is an integer;
     rows that repeat it are one document.  Further columns are ignored.
     """
     bands = band_count(similarity)
@@ -223,14 +225,22 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, size: int =
     classes = (texts.join(links, "text_id", "left").join(component.withColumnRenamed("node", "text_id"), "text_id", "left")
                .select(*same, F.coalesce("component", "text_id").alias("class_id"),
                        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    return (signed.select("doc_id", *same).distinct().join(classes, same, "left")
+    members = signed.select("doc_id", *same).distinct().join(classes, same, "left")
+    if wordless_alike:
+        wordless = signed.where("n_grams = 0").agg(F.min("doc_id").alias("wordless"))
+        members = members.crossJoin(F.broadcast(wordless)).withColumn(
+            "class_id", F.when(F.col("n_grams") == 0, F.col("wordless")).otherwise(F.col("class_id")))
+    return (members
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
                     F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
 
 
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: the smallest doc_id of each class stays."""
-    extra = near_duplicates(docs, similarity).where("class_id <> doc_id").select("doc_id")
+    """The rows of ``docs`` without near duplicates: the smallest doc_id of each class stays.
+
+    Texts without words, such as those that lost all their lines, are one class.
+    """
+    extra = near_duplicates(docs, similarity, wordless_alike=True).where("class_id <> doc_id").select("doc_id")
     return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
 
 
