@@ -61,6 +61,11 @@ def _feature_texts(fields: Column) -> Column:
     return F.concat(F.slice(fields, 1, 1), F.slice(fields, 5, N_FIELDS - 4))
 
 
+def _field_position(feature: Column) -> Column:
+    """Position in the split line of a feature, given its position among the features."""
+    return F.when(feature == 0, 0).otherwise(feature + (N_FIELDS - len(FEATURE_FIELDS)))
+
+
 def whole_number(text: Column) -> Column:
     """The BIGINT that a decimal text stands for exactly; null if it has a fraction or is out of range."""
     exact = text.try_cast("decimal(38,18)")
@@ -100,7 +105,7 @@ def parse_lines(df: DataFrame, text_col: str = "value") -> DataFrame:
     # the same checks unrolled into 61 conjunctions run about twice as slowly.
     finite = F.forall(values, lambda x: ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     whole = F.forall(F.array(*[F.lit(p) for p in _WHOLE_POS]),
-                     lambda p: _is_whole(F.get(values, p), F.get(_feature_texts(fields), p)))
+                     lambda p: _is_whole(F.get(values, p), F.get(fields, _field_position(p))))
     n = F.size(fields)
     ok = F.col(_OK)
     error = (
