@@ -70,10 +70,11 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_os_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on the file system that Spark itself would read it from.
+
+    A path without a scheme belongs to the cluster's default file system, which
+    need not be the driver's disk.
+    """
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)

@@ -9,13 +9,11 @@ k rows also cuts the lineage of iterative and streaming training.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficscope.schema import DEFAULT_DIM, DEFAULT_K
-from trafficscope.session import is_local_path, local_os_path
+from trafficscope.session import path_exists
 from trafficscope.sources.models import latest_complete_version, model_version
 
 
@@ -36,14 +34,6 @@ class ModelStore:
     def stats_path(self) -> str:
         return f"{self.path}/stats"
 
-    def _exists(self, path: str) -> bool:
-        if is_local_path(path):
-            return os.path.isdir(local_os_path(path))
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
-
     def write(self, model: DataFrame, version: int) -> None:
         """Write (or rewrite) one version's ``cluster, center, weight`` rows."""
         (model.select(F.col("cluster").cast("int"), F.col("center").cast("array<double>"),
@@ -52,7 +42,7 @@ class ModelStore:
 
     def all_versions(self) -> DataFrame:
         """Every stored row with its ``model_version``."""
-        if not self._exists(self.models_path):
+        if not path_exists(self.spark, self.models_path):
             return self.spark.createDataFrame(
                 [], "model_version bigint, cluster int, center array<double>, weight double")
         df = self.spark.read.parquet(self.models_path)
@@ -69,7 +59,7 @@ class ModelStore:
 
     def stats_lines(self) -> DataFrame:
         """Every stored statistics line, as ``stats_version, line_no, line``."""
-        if not self._exists(self.stats_path):
+        if not path_exists(self.spark, self.stats_path):
             return self.spark.createDataFrame([], "stats_version bigint, line_no int, line string")
         lines = self.spark.read.schema("value string, stats_version bigint").text(self.stats_path)
         # a version has one line per cluster, so numbering its lines in one task is cheap
