@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trafficscope.plans.history import build_cluster_stats
 from trafficscope.plans.models import fit_history_model
 from trafficscope.plans.scoring import score_traffic_batch
+from trafficscope.sinks.model_store import ModelStore
 from trafficscope.sources.traffic import read_traffic_stream
 from trafficscope.streaming.jobs import evolve_thresholds_stream, score_and_learn_stream, train_then_score_stream
 
@@ -63,7 +64,10 @@ def test_each_batch_is_scored_with_the_model_learned_before_it(spark, small_dir,
 
 def test_training_files_of_a_batch_come_before_its_traffic(spark, small_dir, tmp_dir):
     found = _distances(train_then_score_stream(spark, small_dir, work_path=tmp_dir))
-    expected = _distances(score_traffic_batch(spark, small_dir, store_path=f"{tmp_dir}/store"))
+    store = ModelStore(spark, f"{tmp_dir}/store")
+    expected = _distances(score_traffic_batch(spark, small_dir, store.latest_complete_version(), store_path=store.path))
+    with pytest.raises(ValueError, match="statistics"):
+        score_traffic_batch(spark, small_dir, store_path=store.path)
     stored = _distances(score_traffic_batch(spark, small_dir, 3))
     assert found.keys() == expected.keys()
     assert all(expected[key] == pytest.approx(value) for key, value in found.items())

@@ -40,3 +40,8 @@ def strip_line_end(text: Column) -> Column:
 def strip_white(text: Column) -> Column:
     """Remove leading and trailing white space of any kind."""
     return F.regexp_replace(text, r"^\s+|\s+\z", "")
+
+
+def utc_date(timestamp: Column) -> Column:
+    """The UTC date of a timestamp, whatever time zone the session shows."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / 86_400_000_000).cast("int"))

@@ -197,7 +197,7 @@ def build_cluster_stats(spark: SparkSession, data_dir: str, model_version: int =
     """
     from trafficscope.operators.distances import distance_stats
     from trafficscope.session import new_run_dir
-    from trafficscope.sinks.model_store import ModelStore
+    from trafficscope.sinks.model_store import ModelStore, write_stats_lines
 
     stats = distance_stats(history_distances(spark, data_dir, model_version, store_path)).persist()
     if output_path is None and store_path:
@@ -207,13 +207,6 @@ def build_cluster_stats(spark: SparkSession, data_dir: str, model_version: int =
     return stats
 
 
-def write_stats_lines(stats: DataFrame, path: str) -> None:
-    """Write statistics as the headerless text form that thresholds are loaded from."""
-    line = F.concat_ws(",", F.col("cluster").cast("double").cast("string"),
-                       F.col("mean_distance").cast("string"), F.col("stddev_distance").cast("string"))
-    stats.select(line.alias("value")).coalesce(1).write.mode("overwrite").text(path)
-
-
 def assign_history(spark: SparkSession, data_dir: str, model_version: int = 3) -> DataFrame:
     model = load_scoring_model(spark, data_dir, model_version)
     return assign_clusters(valid_history_records(spark, data_dir), model.centers, "features",

@@ -113,15 +113,15 @@ def fit_model(spark: SparkSession, records: DataFrame, start: DataFrame, passes:
         C, W = update_local(C, W, counts, totals, decay)
         ran = p + 1
         if store is not None:
-            store.write(_local(spark, ids, C, W), first_version + p)
+            store.write(model_rows(spark, ids, C, W), first_version + p)
         previous = centers
         if compare and changed == 0:
             break
-    model = _local(spark, ids, C, W)
+    model = model_rows(spark, ids, C, W)
     return model, ran
 
 
-def _local(spark: SparkSession, ids, C, W) -> DataFrame:
+def model_rows(spark: SparkSession, ids, C, W) -> DataFrame:
     """A k-row model as a local table."""
     rows = [(int(i), [float(x) for x in c], float(w)) for i, c, w in zip(ids, C, W)]
     return spark.createDataFrame(rows, "cluster int, center array<double>, weight double")

@@ -56,9 +56,12 @@ def load_scoring_model(spark: SparkSession, data_dir: str, version: int | None =
     A rejected statistics version gives no thresholds, so every record of that
     model is normal; with ``strict_stats`` it raises instead.  Both come from the
     stored tables or, with ``store_path``, from the model store that fitting,
-    training and :func:`~trafficscope.plans.history.build_cluster_stats` write.
+    training and :func:`~trafficscope.plans.history.build_cluster_stats` write; there
+    the default is the newest version that has statistics, and it is an error if none has.
     """
     store = ModelStore(spark, store_path, k, dim) if store_path else None
+    if store and version is None and (version := store.latest_published_version()) is None:
+        raise ValueError("the model store has no complete version with statistics; see build_cluster_stats")
     models = store.all_versions() if store else read_model_centers(spark, data_dir)
     stats_lines = store.stats_lines() if store else read_table(spark, data_dir, "cluster_stats")
     if version is None:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for these jobs at any scale: AQE re-plans joins and
 # coalesces shuffle output, skew handling splits a hot partition, and Arrow
@@ -78,3 +78,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared working folder and read it back.
+
+    What follows neither repeats the work behind it nor depends on the executors that did it.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,7 +3,9 @@
 Each version is written whole with ``mode("overwrite")`` into its own folder,
 so retrying a batch rewrites the same version and a reader never sees a mix.
 A write that dies half way leaves an incomplete version, which readers skip
-because they always pick the newest *complete* version.  Writing each step's
+because they always pick the newest *complete* version.  A model that is
+published with its statistics becomes complete only after they are written, so
+scoring never sees one without the other.  Writing each step's
 k rows also cuts the lineage of iterative and streaming training.
 """
 
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trafficscope.schema import DEFAULT_DIM, DEFAULT_K
 from trafficscope.session import path_exists
-from trafficscope.sources.models import latest_complete_version, model_version
+from trafficscope.sources.models import complete_versions, latest_complete_version, model_version
 
 
 class ModelStore:
@@ -54,6 +56,26 @@ class ModelStore:
     def read(self, version: int) -> DataFrame:
         return model_version(self.all_versions(), version)
 
+    def publish(self, model: DataFrame, stats: DataFrame, version: int) -> None:
+        """Make a model and its distance statistics visible together, as a new version.
+
+        The statistics are written first and the model's rows last.  A publication that
+        broke off can be repeated; a complete version is never written again.
+        """
+        done = complete_versions(self.all_versions(), self.k, self.dim).filter(F.col("model_version") == int(version))
+        if done.isEmpty() or not self.has_stats(version):
+            write_stats_lines(stats, self.stats_version_path(version))
+            self.write(model, version)
+
+    def has_stats(self, version: int) -> bool:
+        return path_exists(self.spark, f"{self.stats_version_path(version)}/_SUCCESS")
+
+    def latest_published_version(self) -> int | None:
+        """The newest complete version that has statistics, or None."""
+        versions = complete_versions(self.all_versions(), self.k, self.dim).collect()
+        newest_first = sorted((int(r["model_version"]) for r in versions), reverse=True)
+        return next((v for v in newest_first if self.has_stats(v)), None)
+
     def stats_version_path(self, version: int) -> str:
         return f"{self.stats_path}/stats_version={int(version)}"
 
@@ -65,3 +87,10 @@ class ModelStore:
         # a version has one line per cluster, so numbering its lines in one task is cheap
         order = Window.partitionBy("stats_version").orderBy(F.monotonically_increasing_id())
         return lines.select("stats_version", F.row_number().over(order).alias("line_no"), F.col("value").alias("line"))
+
+
+def write_stats_lines(stats: DataFrame, path: str) -> None:
+    """Write statistics as the headerless text form that thresholds are loaded from."""
+    line = F.concat_ws(",", F.col("cluster").cast("double").cast("string"),
+                       F.col("mean_distance").cast("string"), F.col("stddev_distance").cast("string"))
+    stats.select(line.alias("value")).coalesce(1).write.mode("overwrite").text(path)
