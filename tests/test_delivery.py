@@ -46,7 +46,23 @@ def test_messages_in_any_order_pass_once(spark, tmp_dir):
             dedupe.commit(new, batch_id)
         passed += found
     assert sorted(passed) == list(range(11))
-    assert [tuple(r) for r in dedupe.table.latest().collect()] == [("t", 0, 0, 10)]
+    state = dedupe.table.latest().select("topic", "partition", "level", "block", F.bitmap_count("seen")).collect()
+    assert [tuple(r) for r in state] == [("t", 0, 0, 0, 11)]
+
+
+def test_complete_blocks_of_offsets_shrink_to_one_bit(spark, tmp_dir):
+    dedupe = OffsetDeduplicator(spark, f"{tmp_dir}/offsets")
+    size = dedupe.BLOCK
+    offsets = spark.range(0, 3 * size + 5).select(F.lit("t").alias("topic"), F.lit(1).alias("partition"), F.col("id").alias("offset"))
+    passed = 0
+    for batch_id in range(4):  # interleaved, as parallel writers deliver them; each batch repeats the one before
+        batch = offsets.where(F.col("offset") % 4 <= batch_id)
+        new = dedupe.new_messages(batch, batch_id)
+        passed += new.count()
+        dedupe.commit(new, batch_id)
+    assert passed == 3 * size + 5 and dedupe.new_messages(offsets, 4).isEmpty()
+    state = dedupe.table.latest().select("level", "block", F.bitmap_count("seen")).collect()
+    assert sorted(map(tuple, state)) == [(0, 3, 5), (1, 0, 3)]
 
 
 def test_replayed_training_batches_change_nothing(spark, small_dir, tmp_dir):

@@ -175,6 +175,16 @@ def valid_records(df: DataFrame, text_col: str = "value", with_fields: tuple[str
     return drop_staging(staged.withColumns(cols)).drop("error", text_col)
 
 
+def parse_features(df: DataFrame, text_col: str = "value", features: str = "features") -> DataFrame:
+    """Every line with ``error``, its two tags and its feature vector; tags and vector are null if it is invalid.
+
+    For callers that need valid and rejected lines from one parse.
+    """
+    ok = F.col("error").isNull()
+    cols = {f: F.when(ok, record_value(f)) for f in TEXT_FIELDS[:2]} | {features: F.when(ok, F.col(VALUES))}
+    return drop_staging(parse_lines(df, text_col).withColumns(cols))
+
+
 def split_malformed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split parsed rows into (valid, rejected) on the ``error`` column."""
     return parsed.filter(F.col("error").isNull()), parsed.filter(F.col("error").isNotNull())
