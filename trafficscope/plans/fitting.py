@@ -8,11 +8,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trafficscope.operators.distances import distance_stats
-from trafficscope.operators.kmeans import random_centers
+from trafficscope.operators.kmeans import model_rows, random_centers
 from trafficscope.operators.model_batch import ScaledModel, batch_sums, fit_together, nearest_in_each
 from trafficscope.operators.nearest import collect_centers, distance_to_centroid
 from trafficscope.plans.history import NORMAL_LABEL, valid_history_records
-from trafficscope.plans.models import model_rows
 from trafficscope.plans.scoring import load_scoring_model, scored_traffic
 from trafficscope.schema import DEFAULT_K, FEATURE_FIELDS, N_FEATURES, RATE_FIELDS
 from trafficscope.session import new_run_dir, stored

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficscope.functions.vector import euclidean_distance
-from trafficscope.operators.kmeans import kmeans_step, split_dying_cluster as split_rule, update_local
+from trafficscope.operators.kmeans import (
+    kmeans_step, model_rows, split_dying_cluster as split_rule, update_local,
+)
 from trafficscope.operators.nearest import Centers, assign_clusters, collect_centers
 from trafficscope.schema import DEFAULT_DIM, DEFAULT_K
 from trafficscope.session import new_run_dir, work_dir
@@ -121,12 +123,6 @@ def fit_model(spark: SparkSession, records: DataFrame, start: DataFrame, passes:
     return model, ran
 
 
-def model_rows(spark: SparkSession, ids, C, W) -> DataFrame:
-    """A k-row model as a local table."""
-    rows = [(int(i), [float(x) for x in c], float(w)) for i, c, w in zip(ids, C, W)]
-    return spark.createDataFrame(rows, "cluster int, center array<double>, weight double")
-
-
 def _history_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     from trafficscope.plans.history import valid_history_records
 
