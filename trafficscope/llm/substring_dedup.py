@@ -6,8 +6,8 @@ next to each other form a fragment, and that hash is its key.  Equal strings
 have equal keys, so they meet in one shard, and a fragment whose key occurs once
 needs no comparison at all.  Each shard sorts its suffixes by Larsson-Sadakane
 refinement and measures common prefixes by Kasai's rule, both in NumPy.  A key
-that is very frequent is spread over several shards; what stays of it in each
-is compared once more across shards.
+with more fragments than a shard holds is spread over as many shards as they
+fill; what stays of it in each is compared once more across shards.
 """
 
 from __future__ import annotations
@@ -30,9 +30,9 @@ GRAM = 24
 SPAN = LENGTH - GRAM + 1
 #: Longest run of string starts in one fragment; long periodic texts have several.
 MOST_STARTS = 2_000
-#: Fragment bytes of one shard, and the share of all fragments that makes a key frequent.
+#: Fragment bytes of one shard, and the fragments they stand for at most.
 SHARD_BYTES = 6 << 20
-FREQUENT_SHARE = 1 / 2_000
+SHARD_FRAGMENTS = SHARD_BYTES // (2 * LENGTH)
 SLICE_BYTES = 1 << 18
 
 
@@ -215,10 +215,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, start, stop): byte spans covered by strings of ``LENGTH`` bytes that also start earlier.
 
     Earlier means in a smaller doc_id, or before in the same text.  Spans may
-    overlap.  Texts are UTF-8 bytes; null and short texts have no spans.
-    doc_id is an integer and unique; an empty table gives no rows.
+    overlap.  Texts are UTF-8 bytes; null and short texts have no spans.  doc_id is
+    an integer; rows with equal ids are copies of one document, and rows without an id
+    take no part.  An empty table gives no rows.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        docs = docs.dropDuplicates(["doc_id"])
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,8 +231,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     counts = stored(docs.select("text").mapInArrow(keys, "key long").groupBy("key")
                     .agg(F.count(F.lit(1)).alias("fragments")).where("fragments > 1"), "fragment-keys")
     total = counts.agg(F.sum("fragments")).first()[0] or 0
-    frequent = np.array([r["key"] for r in counts.where(F.col("fragments") > max(total * FREQUENT_SHARE, 1_000))
-                         .select("key").collect()], dtype=np.int64).view(np.uint64)
+    # keys that fill more than a shard; there are fewer of them than shards
+    large = sorted((r["key"] % 2**64, -(-r["fragments"] // SHARD_FRAGMENTS))
+                   for r in counts.where(F.col("fragments") > SHARD_FRAGMENTS).collect())
+    frequent, parts = (np.array([r[i] for r in large], dtype=np.uint64) for i in (0, 1))
     repeated = BloomFilter(counts.select("key"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,7 +248,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 to = np.concatenate(([0], np.cumsum(size)))
                 content = data[np.repeat(offsets[row] + start - to[:-1], size) + np.arange(to[-1])]
                 ids = np.asarray(batch.column(0))[at + row]
-                part = np.where(np.isin(key, frequent), w.mix(ids.astype(np.uint64)) % np.uint64(64), np.uint64(0))
+                among = np.append(parts, np.uint64(1))[np.where(np.isin(key, frequent), np.searchsorted(frequent, key), -1)]
+                part = w.mix(ids.astype(np.uint64)) % among
                 yield pa.RecordBatch.from_arrays([
                     pa.array(key.view(np.int64)), pa.array(part.astype(np.int64)), pa.array(ids), pa.array(start), pa.array(count),
                     pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(to.astype(np.int32)), pa.py_buffer(content)]),
@@ -277,7 +283,8 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, spans, kept) for every document.
 
     ``spans`` lists the removed stretches of bytes, maximal and in order, and
-    ``kept`` holds the remaining bytes, which may split a character.
+    ``kept`` holds the remaining bytes, which may split a character.  Repeated rows
+    lose the same bytes, and rows without an id none.
     """
     spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
     # both lists keep the order of their rows, so their items belong together
