@@ -26,7 +26,7 @@ EXAMPLES = 20_000
 MIN_DOCUMENTS = 5
 MIN_CHI2 = 30.0
 NEIGHBOURS = 31
-BLOCK = 128
+BLOCK = 4_096
 THRESHOLD = 0.7
 
 
@@ -71,7 +71,9 @@ def learn_vocabulary(labelled: DataFrame) -> np.ndarray:
     t, c = F.lit(float(totals["t"])), F.lit(float(totals["c"]))
     a, b = F.col("a"), F.col("b")
     chi2 = (t + c) * F.pow(a * (c - b) - b * (t - a), 2) / (t * c * (a + b) * F.greatest(t + c - a - b, F.lit(1.0)))
-    best = (counts.where(a + b >= MIN_DOCUMENTS).withColumn("chi2", chi2).where(F.col("chi2") >= MIN_CHI2)
+    # chi-squared can't exceed the number of labelled texts, so few of them need a lower bound
+    least = min(MIN_CHI2, (totals["t"] + totals["c"]) / 4)
+    best = (counts.where(a + b >= MIN_DOCUMENTS).withColumn("chi2", chi2).where(F.col("chi2") >= least)
             .orderBy(F.desc("chi2"), "word").limit(VOCABULARY).select("word").collect())
     return np.sort(np.array([r["word"] for r in best], dtype=np.int64).view(np.uint64))
 
@@ -100,6 +102,21 @@ def term_counts(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
         count, f"doc_id {id_type}, terms array<int>, counts array<int>")
 
 
+def document_frequencies(vectors: DataFrame, size: int) -> np.ndarray:
+    """In how many texts each vocabulary word occurs.  A task sends one row per word."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, dtype=np.int64)
+        for batch in batches:
+            total += np.bincount(np.asarray(batch.column(0).flatten()), minlength=size)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["term", "n"])
+
+    total = np.zeros(size)
+    for term, n in vectors.select("terms").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).collect():
+        total[term] = n
+    return total
+
+
 class ExampleIndex:
     """Inverted index over labelled example vectors, with the largest weight of each term in each block."""
 
@@ -138,6 +155,9 @@ class ExampleIndex:
                 a, b = self.begin[t * self.blocks + block], self.begin[t * self.blocks + block + 1]
                 score[self.example[a:b] - block * BLOCK] += x * self.weight[a:b]
             hit = np.flatnonzero(score)
+            if len(hit) > k:  # those that may be among the k best
+                least = np.partition(score[hit], len(hit) - k)[len(hit) - k]
+                hit = hit[score[hit] >= max(least, cosine[-1] if len(best) == k else 0.0) - 1e-11]
             best, cosine = np.append(best, hit + block * BLOCK), np.append(cosine, score[hit].round(12))
             keep = np.lexsort((best, -cosine))[:k]
             best, cosine = best[keep], cosine[keep]
@@ -167,9 +187,7 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     vocabulary = learn_vocabulary(docs.join(F.broadcast(known), "doc_id"))
     vectors = stored(term_counts(docs, vocabulary), "term-counts")
     n = vectors.count()
-    df = np.zeros(len(vocabulary))
-    for r in vectors.select(F.explode("terms").alias("t")).groupBy("t").count().collect():
-        df[r["t"]] = r["count"]
+    df = document_frequencies(vectors, len(vocabulary))
     examples = vectors.join(F.broadcast(known), "doc_id").orderBy("doc_id").collect()
     index = ExampleIndex([r["doc_id"] for r in examples], np.array([r["toxic"] for r in examples], dtype=float),
                          [(r["terms"], r["counts"]) for r in examples], np.log((n + 1) / (df + 1)) + 1)
