@@ -13,10 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trafficscope.llm import bpe, html_text
+from trafficscope.llm import bpe, html_text, substring_dedup, toxicity as toxicity_module
 from trafficscope.llm.components import connected_components
 from trafficscope.llm.decontaminate import benchmark_leaks
 from trafficscope.llm.exact_dedup import exact_duplicates
+from trafficscope.llm.frames import sample
 from trafficscope.llm.language import identify_languages
 from trafficscope.llm.line_dedup import remove_repeated_lines
 from trafficscope.llm.near_duplicates import band_count, keep_one_of_each, near_duplicates
@@ -242,7 +243,8 @@ def test_quality_on_held_out_documents(spark, data_root):
     assert kept.columns == docs.columns and 0.7 < kept.count() / docs.count() < 0.97
 
 
-def test_nearest_examples_are_exact():
+def test_nearest_examples_are_exact(monkeypatch):
+    monkeypatch.setattr(toxicity_module, "BLOCK", 128)  # several blocks, some of which can be left out
     idf = np.linspace(1, 3, 30)
     vector = lambda: (sorted(RANDOM.sample(range(30), RANDOM.randint(1, 6))), None)
     vectors = [(t, [RANDOM.randint(1, 4) for _ in t]) for t, _ in (vector() for _ in range(700))]
@@ -264,3 +266,48 @@ def test_toxicity(spark):
     score = {r["doc_id"]: r["score"] for r in toxicity(docs, labels).collect()}
     assert all((score[i] >= 0.7) == (i % 4 == 0) for i in range(400)) and score[900] == score[901] < 0.3
     assert {r["score"] for r in toxicity(docs, labels.limit(0)).collect()} == {0.5}
+
+
+def test_few_labelled_texts_still_tell_toxic_ones(spark):
+    docs = spark.createDataFrame([(i, prose(30) + (" vile" if i % 2 else " kind")) for i in range(24)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(16)], "doc_id long, toxic int")
+    score = {r["doc_id"]: r["score"] for r in toxicity(docs, labels).collect()}
+    assert min(score[i] for i in (17, 19, 21, 23)) > max(score[i] for i in (16, 18, 20, 22))
+
+
+def test_marks_and_symbols_alone_are_no_language(spark):
+    rows = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de")]
+    rows += [(3, "\u2764\ufe0f", None), (4, "1\ufe0f\u20e3 2\ufe0f\u20e3", None), (5, "the dog \u2764\ufe0f", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in identify_languages(docs, docs).collect()}
+    assert got[3] == got[4] == ("und", 0.0) and got[5][0] == "en"
+
+
+def test_strings_of_keys_larger_than_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SHARD_FRAGMENTS", 3)
+    shared = prose(60)
+    texts = [f"{prose(5)} {shared} {prose(5)}" for _ in range(40)] + [shared] * 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        raw, gone = text.encode(), set()
+        for a in range(len(raw) - 99):
+            if raw[a : a + 100] in seen:
+                gone.update(range(a, a + 100))
+            seen.add(raw[a : a + 100])
+        want[i] = bytes(b for a, b in enumerate(raw) if a not in gone)
+    assert {r["doc_id"]: bytes(r["kept"]) for r in remove_repeated_strings(docs).collect()} == want
+
+
+def test_repeated_strings_with_repeated_rows_and_missing_ids(spark):
+    text, other = prose(80), prose(40)
+    rows = [(1, text), (1, text), (2, text), (None, text), (3, other), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r["doc_id"] or 0, bytes(r["kept"]).decode()) for r in remove_repeated_strings(docs).collect())
+    assert got == [(0, text), (1, text), (1, text), (2, ""), (3, other), (4, "")]
+
+
+def test_sample_takes_the_lowest_hashes(spark):
+    rows = spark.range(9_000).select(F.col("id").alias("doc_id"))
+    want = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(300).collect()
+    assert sample(rows, 300).collect() == want and sample(rows, 20_000).count() == 9_000

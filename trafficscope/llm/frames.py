@@ -32,5 +32,13 @@ def fold(id_column, modulus: int):
 
 
 def sample(rows: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` rows, those whose doc_id has the lowest hash; the same ones in every run."""
-    return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    """At most ``limit`` rows, those whose doc_id has the lowest hash; the same ones in every run.
+
+    A bound on the hash that about twice as many rows stay below comes first, so that
+    what has to be put in order doesn't grow with the table.
+    """
+    n, hashed = rows.count(), F.xxhash64("doc_id")
+    likely = 2 * limit + 1_000
+    if n > likely:
+        rows = rows.where(hashed < -(2**63) + 2**64 * likely // n)
+    return rows.orderBy(hashed, "doc_id").limit(limit)

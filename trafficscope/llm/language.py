@@ -139,6 +139,9 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
         for batch in batches:
             for at, texts in w.chunks(batch.column(1), SLICE_BYTES):
                 best, score = profiles.classify(texts)
+                # combining marks count in n-grams, but marks alone, as in emoji, are no language
+                spoken = np.asarray(pc.match_substring_regex(pc.fill_null(texts, ""), r"\pL"), dtype=bool)
+                best, score = np.where(spoken, best, -1), np.where(spoken, score, 0.0)
                 lang = names.take(pa.array(np.where(best < 0, len(names) - 1, best)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), lang, pa.array(score)],
                                                  ["doc_id", "lang_pred", "score"])
