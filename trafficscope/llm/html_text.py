@@ -63,6 +63,7 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [_Node("html", "", -1, 0)]
         self.open: list[tuple[str, int]] = []  # open elements with the block node they lie in
+        self.places: dict[str, list[int]] = {}  # where in ``open`` the elements of each tag are
         self.unseen = self.links = 0
         self.blocks: list[tuple[int, str]] = []
         self.text: list[str] = []
@@ -81,15 +82,13 @@ class _Page(HTMLParser):
         for tag, _ in self.open[to:]:
             self.unseen -= tag in UNSEEN
             self.links -= tag == "a"
+            self.places[tag].pop()
         del self.open[to:]
 
     def _nearest(self, tags: set, within: set = frozenset()) -> int | None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] in tags:
-                return i
-            if self.open[i][0] in within:
-                return None
-        return None
+        """Position of the last open element of ``tags``, unless one of ``within`` was opened after it."""
+        found, bound = (max((self.places[t][-1] for t in names if self.places.get(t)), default=-1) for names in (tags, within))
+        return found if found > bound else None
 
     def _leave_head(self) -> None:
         if self.open and self.open[-1][0] == "head":
@@ -113,11 +112,13 @@ class _Page(HTMLParser):
             return
         node = self.open[-1][1] if self.open else 0
         if tag in BLOCKS and not self.unseen:
-            names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-            self.nodes.append(_Node(tag, names.replace("_", "-"), node, int(("data-article", "") in attrs)))
+            names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).replace("_", "-")
+            # a block without names of its own goes by those of the block around it
+            self.nodes.append(_Node(tag, names or self.nodes[node].names, node, int(("data-article", "") in attrs)))
             node = len(self.nodes) - 1
         self.unseen += tag in UNSEEN
         self.links += tag == "a"
+        self.places.setdefault(tag, []).append(len(self.open))
         self.open.append((tag, node))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:

@@ -27,4 +27,9 @@ PAGES = [
     """<~body>Text without any markup at all, as a plain file would have it.</body>""",
     """<html><body><div class="navbar"><a href="/">Index</a> <a href="/2">Next</a></div><~h1>Notes on knots</h1><~p>A reef knot joins two ropes of the same width.</p><~p>A bowline makes a loop that holds.</p><~h2>Practice</h2><~p>Tie each one ten times.</p><div class="footer">Last changed in March</div></body></html>""",
     """<html><body><~p>The lamp was lit again in spring.</p><~p>Ships had missed it, and so had the village on the hill.</p><~ul><~li>First lit in 1880</li><~li>Dark since 1991</li></ul><div id="sidebar">Opening hours</div></body></html>""",
+    """<html><body><nav><a href="/">Home</a></nav><~article class="post"><~h1>A walk along the canal</h1><~p>The path is flat and dry, and it takes two hours.</p><~p>Bring bread for the ducks.</p>
+    <div class="comments"><h3>3 comments</h3><div class="comment"><p>We walked it last week with the children and enjoyed every bit of it.</p></div><div class="comment"><p>Is the bridge open again?</p></div><p>Be kind to each other.</p></div></article><footer>Imprint</footer></body></html>""",
+    """<html><body><header><p>The Baker</p></header><~main><~article><~h2>Rye bread in a day</h2><~p>Mix the flour with warm water in the morning.</p><~ul><~li>500 g of rye flour</li><~li>A spoon of salt</li></ul><~p>Bake it in the evening.</p>
+    <section id="comments" class="comments-area"><h2>What readers say</h2><ol class="comment-list"><li class="comment"><article><p>Mine came out a little flat, but the taste was very good.</p></article><ul class="replies"><li><p>Let it rest for longer.</p></li></ul></li></ol></section></article></main></body></html>""",
+    """<html><body><~article><~h1>Old maps of the coast</h1><~p>The library shows forty maps until June.</p><div class="discussion"><div><p>The one of the harbour is wonderful, I could have looked at it for hours.</p></div></div><~p>Entry is free.</p></article></body></html>""",
 ]
