@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -311,3 +312,33 @@ def test_sample_takes_the_lowest_hashes(spark):
     rows = spark.range(9_000).select(F.col("id").alias("doc_id"))
     want = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(300).collect()
     assert sample(rows, 300).collect() == want and sample(rows, 20_000).count() == 9_000
+
+
+def test_every_character_is_encoded_as_the_library_does():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, own = Tokenizer.from_file(path), bpe.Transducer(open(path, encoding="utf-8").read())
+    characters = [chr(c) for c in (*range(0xD800), *range(0xE000, 0x110000))]
+    for i in range(0, len(characters), 100_000):
+        texts = [f"a{c}b1" for c in characters[i : i + 100_000]]
+        expected = library.encode_batch(texts, add_special_tokens=False)
+        assert [t for t, e in zip(texts, expected) if np.frombuffer(own.encode(t), "<u4").tolist() != e.ids] == []
+
+
+@pytest.mark.parametrize("names", ["comments", "comment-list", "comments-area", "user-comments", "replies", "discussion", "disqus_thread"])
+def test_reader_comments_inside_an_article_are_left_out(names):
+    page = f"""<html><body><nav><a href="/">Start</a></nav><article><h1>Bees in the city</h1>
+    <p>More and more people keep bees on their roofs.</p><p>The honey tastes of lime trees.</p>
+    <section class="{names}"><h3>Readers write</h3><div class="comment"><p>I have kept two hives since spring and can only recommend it.</p></div>
+    </section></article><footer>Imprint</footer></body></html>"""
+    assert html_text.page_text(page) == (
+        "Bees in the city\nMore and more people keep bees on their roofs.\nThe honey tastes of lime trees.")
+
+
+def test_unclosed_tags_take_linear_time():
+    def seconds(n):
+        started = time.process_time()
+        html_text._Page.read("<p><button>" + "<div><i>" * n + "text")
+        return time.process_time() - started
+
+    seconds(1_000)
+    assert seconds(40_000) < 25 * max(seconds(4_000), 0.01)

@@ -27,6 +27,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from tokenizers import Regex
+from tokenizers.normalizers import Lowercase
+from tokenizers.pre_tokenizers import Split
 
 from trafficscope.llm import words as w
 from trafficscope.sources.tables import read_table
@@ -43,6 +46,19 @@ KNOWN_WORD_LENGTH = 40
 SLICE_BYTES = 1 << 20
 
 
+@functools.lru_cache(maxsize=1)
+def newer_characters() -> re.Pattern:
+    """Matches characters that vocabularies may know and Python's own tables not yet.
+
+    Every library has character tables of its own age, so texts with such characters are
+    lower-cased and split by the tokenizer library.  Beyond the first 65,536 characters,
+    where most of them lie, every one counts, which keeps the pattern short and fast.
+    """
+    known = regex.compile(r"\P{Cn}")
+    newer = [chr(c) for c in range(0xD800) if unicodedata.category(chr(c)) == "Cn" and known.match(chr(c))]
+    return re.compile("[" + "".join(newer) + "\U00010000-\U0010FFFF]")
+
+
 def byte_characters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -111,6 +127,8 @@ class Transducer:
         self.fast = re.compile(FAST_LOWER_PATTERN) if self.pattern.pattern == LOWER_PATTERN else self.pattern
         self.lookahead = sufficient_lookahead(merges, lambda s: len(s.removesuffix(self.suffix)) if self.suffix else len(s))
         self.window = 2 * self.lookahead + max(map(len, self.vocab))
+        self.newer = newer_characters()
+        self.library_split = Split(Regex(self.pattern.pattern), "removed", invert=True)
         self.words = _KnownWords(self.encode_word)
         self.joined_by_blanks = spec["decoder"] is None
         texts = {i: t for t, i in (self.vocab | added).items()}
@@ -138,7 +156,10 @@ class Transducer:
 
     def split(self, text: str) -> list[str]:
         """The words of a normalised text."""
-        return (self.pattern if (SEPARATOR if text.isascii() else RARE).search(text) else self.fast).findall(text)
+        if not text.isascii() and self.newer.search(text):
+            return [word for word, _ in self.library_split.pre_tokenize_str(text)]
+        exact = (SEPARATOR if text.isascii() else RARE).search(text)
+        return (self.pattern if exact else self.fast).findall(text)
 
     def encode_word(self, word: str) -> Iterator[int]:
         """Ids of one word of any length, in memory that doesn't grow with it."""
@@ -176,7 +197,8 @@ class Transducer:
             if step == "NFC" and not text.isascii():
                 text = unicodedata.normalize("NFC", text)
             elif step == "Lowercase":  # letter by letter: a final sigma is no exception
-                text = text.replace("Σ", "σ").lower()
+                newer = not text.isascii() and self.newer.search(text)
+                text = Lowercase().normalize_str(text) if newer else text.replace("Σ", "σ").lower()
         return text
 
     def encode(self, text: str) -> bytes:
