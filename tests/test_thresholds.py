@@ -52,3 +52,13 @@ def test_higher_multiplier_never_lowers_a_threshold(spark):
     high = {r["cluster"]: r["threshold"] for r in compute_thresholds(stats, 2.0).collect()}
     assert all(high[c] >= low[c] for c in low)
     assert compute_thresholds(stats, 0.0).filter(F.col("threshold").isNull()).count() == 0
+
+
+def test_rejected_versions_are_reported(spark, small_dir, caplog):
+    from trafficscope.plans.statistics import load_thresholds, rejected_stats_versions
+
+    rejected = rejected_stats_versions(spark, small_dir).collect()
+    kept = {r["stats_version"] for r in load_thresholds(spark, small_dir).collect()}
+    assert rejected and not kept & {r["stats_version"] for r in rejected}
+    assert [r.getMessage() for r in caplog.records] == [
+        f"statistics version {r['stats_version']} is rejected: {r['reason']}" for r in sorted(rejected)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from trafficscope.sources.tables import read_table
 
 STATS_TABLE = "cluster_stats"
 
+log = logging.getLogger(__name__)
+
 
 def parse_cluster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank statistics line of every version, typed, with ``error`` for bad lines."""
@@ -17,7 +21,9 @@ def parse_cluster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_thresholds(spark: SparkSession, data_dir: str, multiplier: float = 0.0) -> DataFrame:
-    """Thresholds of every accepted statistics version; rejected versions give no rows."""
+    """Thresholds of every accepted statistics version; rejected versions are logged and give no rows."""
+    for rejected in rejected_stats_versions(spark, data_dir).orderBy("stats_version").collect():
+        log.warning("statistics version %d is rejected: %s", rejected["stats_version"], rejected["reason"])
     return thr.load_thresholds(read_table(spark, data_dir, STATS_TABLE), multiplier)
 
 
