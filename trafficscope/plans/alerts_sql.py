@@ -51,12 +51,12 @@ FROM ranked WHERE rank <= 3
 SCORE_TRAFFIC_BY_WINDOW_SQL = _SCORED + r"""
 , delayed AS (
   SELECT date_trunc('minute', a.arrived_at) AS window_start, s.verdict,
-         (epoch_us(a.arrived_at) - epoch_us(s.ts)) / 1e6 AS delay
+         epoch_us(a.arrived_at) - epoch_us(s.ts) AS delay
   FROM scored s LEFT JOIN traffic_arrivals a USING (topic, "partition", "offset")
 )
 SELECT window_start, count(*) FILTER (WHERE verdict = 'normal') AS n_normal,
        count(*) FILTER (WHERE verdict = 'anomalous') AS n_anomalous,
-       avg(delay) AS mean_delay_seconds, max(delay) AS max_delay_seconds
+       avg(delay) / 1e6 AS mean_delay_seconds, max(delay) / 1e6 AS max_delay_seconds
 FROM delayed GROUP BY window_start
 """
 
