@@ -13,7 +13,7 @@ SUBSCRIPTIONS_TABLE = "subscriptions"
 TAGS = ["protocol_type", "service"]
 
 
-def _tidy(tag: str):
+def tidy_tag(tag: str):
     t = F.lower(strip_white(F.col(tag)))
     return F.when(t != "", t)
 
@@ -26,7 +26,7 @@ def clean_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     id and the earliest creation time.
     """
     subs = read_table(spark, data_dir, SUBSCRIPTIONS_TABLE).filter(F.col("cancelled_at").isNull())
-    tidy = subs.select("subscription_id", "subscriber", *[_tidy(t).alias(t) for t in TAGS], "created_at")
+    tidy = subs.select("subscription_id", "subscriber", *[tidy_tag(t).alias(t) for t in TAGS], "created_at")
     return (tidy.groupBy("subscriber", *TAGS)
             .agg(F.min("subscription_id").alias("subscription_id"), F.min("created_at").alias("created_at"))
             .select("subscription_id", "subscriber", *TAGS, "created_at"))
