@@ -11,8 +11,9 @@ ARCHIVE_COLUMNS = ["topic", "partition", "offset", "verdict", "protocol_type", "
 
 
 def archive_rows(scored: DataFrame) -> DataFrame:
-    """The archived form of verdict rows, with the tuple text ``(verdict,(tag1,tag2))``."""
-    return scored.select(*ARCHIVE_COLUMNS, archive_line().alias("line"))
+    """The archived form of verdict rows, with the tuple text ``(verdict,(tag1,tag2))`` and, if known, their time."""
+    time = [c for c in scored.columns if c == "timestamp"]
+    return scored.select(*ARCHIVE_COLUMNS, archive_line().alias("line"), *time)
 
 
 def archive_results(scored: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> bool:
