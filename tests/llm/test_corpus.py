@@ -18,7 +18,7 @@ from trafficscope.llm import bpe, html_text, substring_dedup, toxicity as toxici
 from trafficscope.llm.components import connected_components
 from trafficscope.llm.decontaminate import benchmark_leaks
 from trafficscope.llm.exact_dedup import exact_duplicates
-from trafficscope.llm.frames import sample
+from trafficscope.llm.frames import join_groups, sample
 from trafficscope.llm.language import identify_languages
 from trafficscope.llm.line_dedup import remove_repeated_lines
 from trafficscope.llm.near_duplicates import band_count, keep_one_of_each, near_duplicates
@@ -97,6 +97,16 @@ def test_one_text_without_words_stays(spark):
     assert {r["doc_id"] for r in keep_one_of_each(docs).collect()} == {1, 2, 6}
 
 
+def test_rows_meet_frequent_and_other_groups(spark):
+    keys = [0] * 2_000 + [1] * 5 + [i // 2 for i in range(4, 4_000)]
+    rows = spark.createDataFrame(list(enumerate(keys)), "id long, key long")
+    groups = rows.where("key <> 2").groupBy("key").agg(F.min("id").alias("least"), F.count("id").alias("n"))
+    found = join_groups(rows, groups, ["key"], "n")
+    assert set(found.columns) == {"key", "id", "least"}
+    assert (sorted((r["id"], r["key"], r["least"]) for r in found.collect())
+            == [(i, k, keys.index(k)) for i, k in enumerate(keys) if k != 2])
+
+
 def test_components_of_chains(spark):
     chain = [(i, i + 1) for i in range(20)] + [(50, 40), (45, 50), (60, 60)]
     found = {tuple(r) for r in connected_components(spark.createDataFrame(chain, "x long, y long")).collect()}

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from trafficscope.llm.frames import stored
+from trafficscope.llm.frames import join_groups, stored
 
 
 def _star(links: DataFrame, larger: bool) -> DataFrame:
-    """One contraction of links (a, b) with a > b."""
+    """One contraction of stored links (a, b) with a > b."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else links
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    joined = both.join(least, "a")
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"), F.count(F.lit(1)).alias("links"))
+    joined = join_groups(both, least, ["a"], "links")
     if larger:
         moved = joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:
@@ -34,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = stored(links.select(F.greatest(x, y).alias("a"), F.least(x, y).alias("b")).where("a > b").distinct(), "links")
     state = None
     while True:
-        links = stored(_star(_star(links, True), False), "links")
+        links = stored(_star(stored(_star(links, True), "links"), False), "links")
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % (1 << 40))).first()
         if now == state:
             break

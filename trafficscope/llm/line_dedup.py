@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from trafficscope.llm.frames import free_name, stored
+from trafficscope.llm.frames import free_name, join_groups, stored
 from trafficscope.sources.tables import read_table
 
 #: A run of lines with fewer characters stays: headings, licence lines and other short phrases.
@@ -27,8 +27,8 @@ def _repeated(suffixes: DataFrame, prefix: list[str]) -> DataFrame:
     """Suffixes that share the columns ``prefix`` with another, with the earliest of each group as ``first``."""
     groups = (suffixes.groupBy(*prefix)
               .agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("suffixes"))
-              .where("suffixes > 1").drop("suffixes"))
-    return suffixes.join(groups, prefix).select(*(c for c in suffixes.columns if c not in prefix), "first")
+              .where("suffixes > 1"))
+    return join_groups(suffixes, groups, prefix, "suffixes").select(*(c for c in suffixes.columns if c not in prefix), "first")
 
 
 def _shortest_runs(lines: DataFrame, min_characters: int) -> DataFrame:
