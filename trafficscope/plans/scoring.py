@@ -143,7 +143,10 @@ def score_traffic_batch(spark: SparkSession, data_dir: str, model_version: int |
 
 
 def decode_traffic_messages(spark: SparkSession, data_dir: str, topics=None) -> DataFrame:
-    """Distinct messages with key and value decoded to text; tombstones kept."""
+    """Distinct messages with key and value decoded to text; tombstones kept.
+
+    ``streaming.jobs.decode_traffic_stream`` gives the same rows from a stream.
+    """
     raw = read_traffic(spark, data_dir, topics).select(
         *MESSAGE_KEY, "key", "value", "timestamp", "timestampType")
     return decode_messages(distinct_messages(raw)).select(
