@@ -26,24 +26,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-#: A group with more than one row in so many is frequent; there are fewer such groups than this.
-FREQUENT = 1_000
-
-
-def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
-    """``rows`` beside the columns of their group; rows without a group go.
-
-    ``groups`` has one row per value of ``keys``, with its number of rows in the
-    column ``size``.  Frequent groups are broadcast, so their rows stay where
-    they are and one that holds a third of the table doesn't fill a single task;
-    the others meet by a shuffle.  ``rows`` is read three times: store it first.
-    """
-    share = F.col(size) * FREQUENT > rows.count()
-    frequent = F.broadcast(groups.where(share))
-    others = rows.join(F.broadcast(groups.where(share).select(*keys)), keys, "left_anti")
-    return rows.join(frequent, keys).unionByName(others.join(groups.where(~share), keys)).drop(size)
-
-
 def fold(id_column, modulus: int):
     """crc32 of the id as text, modulo ``modulus``: a split that every run repeats."""
     return F.crc32(id_column.cast("string").cast("binary")) % modulus
