@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from trafficscope.plans import digests as digests_module
 from trafficscope.plans.alerts import anomalous_traffic
 from trafficscope.plans.digests import daily_subscriber_digests, digests
 
@@ -68,3 +69,11 @@ def test_subscriptions_that_begin_and_end_amid_the_traffic(spark):
         assert got and got == by_hand(messages, subscriptions, k)
     assert digests(tagged, spark.createDataFrame([], SUBSCRIPTION), 3).count() == 0
     assert digests(tagged.limit(0), spark.createDataFrame(subscriptions, SUBSCRIPTION), 3).count() == 0
+
+
+def test_followed_times_are_never_broadcast(spark, small_dir, monkeypatch):
+    plans, store = {}, digests_module.stored
+    monkeypatch.setattr(digests_module, "stored", lambda df, name: plans.setdefault(name, df) and store(df, name))
+    daily_subscriber_digests(spark, small_dir)
+    plan = plans["digest-parts"]._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan

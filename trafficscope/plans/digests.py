@@ -25,6 +25,11 @@ TIE = 1e-9
 MESSAGE = [*MESSAGE_KEY, "channel", "distance"]
 
 
+def cell(shift: float) -> Column:
+    """The cell of a distance on a grid one tie wide."""
+    return F.floor(F.log(F.greatest("distance", F.lit(1e-300))) / TIE + shift)
+
+
 def leading(messages: DataFrame, group: list[str], k: int) -> DataFrame:
     """The messages of each group that can be among its ``k`` largest distances, at most ``2 * k``.
 
@@ -32,15 +37,26 @@ def leading(messages: DataFrame, group: list[str], k: int) -> DataFrame:
     between them.  So distances are ranked by cells one tie wide, on two grids half a cell
     apart: close distances share a cell on at least one of them.
     """
-    size = F.log(F.greatest("distance", F.lit(1e-300))) / TIE
-
     def place(shift: float) -> Column:
-        return F.row_number().over(Window.partitionBy(*group).orderBy(F.floor(size + shift).desc(), *MESSAGE_KEY))
+        return F.row_number().over(Window.partitionBy(*group).orderBy(cell(shift).desc(), *MESSAGE_KEY))
 
     ranked = messages.withColumns({"place": place(0.0), "other_place": place(0.5)})
     return ranked.where((F.col("place") <= k) | (F.col("other_place") <= k)).drop("place", "other_place")
 
 
+def leading_parts(parts: DataFrame, group: list[str], k: int) -> DataFrame:
+    """The parts of each group in which one of its ``k`` largest distances can be; ``distance`` is a part's largest.
+
+    Where ``k`` other parts have a message in a higher cell on both grids, :func:`leading`
+    would keep none of a part's messages.
+    """
+    def place(shift: float) -> Column:
+        return F.rank().over(Window.partitionBy(*group).orderBy(cell(shift).desc()))
+
+    ranked = parts.withColumns({"place": place(0.0), "other_place": place(0.5)})
+    return ranked.where((F.col("place") <= k) | (F.col("other_place") <= k)).drop("place", "other_place")
+
+
 def largest(messages: DataFrame, group: list[str], k: int) -> DataFrame:
     """The ``k`` largest distances of each group with their ``rank``; ties in order of the message key."""
     by_size = Window.partitionBy(*group).orderBy(F.desc("distance"), *MESSAGE_KEY)
@@ -77,12 +93,18 @@ def _summed(messages: DataFrame, candidates: DataFrame, unit: str, k: int) -> tu
     """Per channel and ``unit`` of time the number of anomalies with those that may lead, and the latter as rows."""
     group = [*TAGS, "day", unit] if unit != "day" else [*TAGS, "day"]
     top = stored(leading(candidates, group, k), f"leading-per-{unit}")
-    lists = top.groupBy(*group).agg(F.collect_list(F.struct(*MESSAGE)).alias("top"))
-    return messages.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).join(lists, group), top
+    lists = top.groupBy(*group).agg(F.collect_list(F.struct(*MESSAGE)).alias("top"), F.max("distance").alias("distance"))
+    counted = messages.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).hint("merge").join(lists, group)
+    return stored(counted.withColumns({"unit": F.lit(unit), "number": F.col(unit)}), f"anomalies-per-{unit}"), top
 
 
 def digests(anomalous: DataFrame, subscriptions: DataFrame, k: int) -> DataFrame:
-    """Per subscriber and day the ``k`` largest distances among the anomalies they followed at the time."""
+    """Per subscriber and day the ``k`` largest distances among the anomalies they followed at the time.
+
+    A day of a channel first counts with its largest distance alone.  Its messages are
+    looked up only for subscribers to whom it may give one of the ``k``.  Followed times
+    take little room when stored but are many rows, so these joins never broadcast them.
+    """
     at = F.unix_micros("timestamp")
     messages = stored(anomalous.select(
         *MESSAGE, *TAGS, at.alias("at"), F.floor(at / DAY).alias("day"), F.floor(at / MINUTE).alias("minute")), "anomalies")
@@ -103,19 +125,25 @@ def digests(anomalous: DataFrame, subscriptions: DataFrame, k: int) -> DataFrame
     partial_day = times.withColumn("day", ends(DAY)).where(~whole("day", DAY))
     partial_minute = times.withColumn("minute", ends(MINUTE)).where(~whole("minute", MINUTE))
     within = (F.col("at") >= F.col("since")) & (F.col("at") < F.col("until"))
+    place, message = [*TAGS, "unit", "number"], F.struct(*MESSAGE)
     parts = [
-        each_day.join(days, [*TAGS, "day"]),
-        partial_day.join(minutes, [*TAGS, "day"]).where(whole("minute", MINUTE)),
-        partial_minute.join(messages, [*TAGS, "minute"]).where(within).withColumns(
-            {"n": F.lit(1).cast("long"), "top": F.array(F.struct(*MESSAGE))}),
+        each_day.hint("merge").join(days.drop("top"), [*TAGS, "day"]),
+        partial_day.hint("merge").join(minutes.drop("top"), [*TAGS, "day"]).where(whole("minute", MINUTE)),
+        partial_minute.hint("merge").join(messages, [*TAGS, "minute"]).where(within).withColumns(
+            {"n": F.lit(1).cast("long"), "unit": F.lit("message"), "number": F.col("at"), "message": message}),
     ]
-    first, *others = [p.select("subscriber", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "n", "top") for p in parts]
+    group = ["subscriber", "date"]
+    first, *others = [p.withColumn("date", F.date_from_unix_date(F.col("day").cast("int"))).select(
+        *group, "n", "distance", *place, *(["message"] if "message" in p.columns else [])) for p in parts]
     for other in others:
-        first = first.unionByName(other)
+        first = first.unionByName(other, allowMissingColumns=True)
     received = stored(first, "digest-parts")
-    group = ["subscriber", "day"]
     counts = received.groupBy(*group).agg(F.sum("n").alias("n_anomalous"))
-    return largest(received.select(*group, F.explode("top").alias("m")).select(*group, "m.*"), group, k).join(counts, group)
+    best = leading_parts(received, group, k)
+    lists = days.select(*place, "top").unionByName(minutes.select(*place, "top"))
+    found = best.where("message IS NULL").hint("merge").join(lists, place).select(*group, F.explode("top").alias("message")).unionByName(
+        best.where("message IS NOT NULL").select(*group, "message"))
+    return largest(found.select(*group, "message.*"), group, k).hint("merge").join(counts, group).withColumnRenamed("date", "day")
 
 
 def daily_subscriber_digests(spark: SparkSession, data_dir: str, k: int = 10, multiplier: float = 0.0,
