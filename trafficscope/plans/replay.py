@@ -7,9 +7,7 @@ from functools import reduce
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from trafficscope.operators.distances import distance_stats
 from trafficscope.operators.model_history import ModelHistory, score_in_force, versions_per_pass
-from trafficscope.operators.nearest import collect_centers, distance_to_centroid
 from trafficscope.operators.records import valid_records
 from trafficscope.operators.thresholds import classify, load_thresholds
 from trafficscope.operators.vectors import parse_vectors
@@ -21,7 +19,7 @@ from trafficscope.sinks.model_store import ModelStore
 from trafficscope.sources.models import model_version, read_model_centers
 from trafficscope.sources.tables import read_table
 from trafficscope.sources.traffic import MESSAGE_KEY
-from trafficscope.streaming.training import next_model
+from trafficscope.streaming.training import train_and_store
 
 BEGINNING = np.iinfo(np.int64).min
 
@@ -30,22 +28,17 @@ def train_through_files(spark: SparkSession, data_dir: str, store: ModelStore, s
     """Publish one model version with its statistics per training file; when each file arrived, in microseconds.
 
     Versions are numbered from 1 in order of arrival; ``start`` becomes version 0.  Files
-    without a valid vector are passed over.  The vectors are stored in one folder per
-    arrival and file, so each step reads its own file alone.
+    without a valid vector are passed over.
     """
     vectors = parse_vectors(training_lines(spark, data_dir), "line").where("error IS NULL").select(
         F.unix_micros("arrived_at").alias("arrived"), "file_name", "features")
-    files = vectors.groupBy("file_name").agg(F.min("arrived").alias("arrived")).orderBy("arrived", "file_name").collect()
-    numbers = spark.createDataFrame([(f.file_name, i + 1) for i, f in enumerate(files)], "file_name string, step int")
-    path = new_run_dir(spark, "replayed-vectors")
-    vectors.join(F.broadcast(numbers), "file_name").select("step", "features").write.partitionBy("step").parquet(path)
-    by_step = spark.read.schema("features array<double>, step int").parquet(path)
+    files = vectors.groupBy("file_name").agg(F.min("arrived").alias("arrived"), F.count(F.lit(1)).alias("n")).orderBy(
+        "arrived", "file_name").collect()
     store.write(start, 0)
-    model = start
-    for step in range(1, len(files) + 1):
-        batch = by_step.where(F.col("step") == step).select("features")
-        model = next_model(model, batch, decay)
-        store.publish(model, distance_stats(distance_to_centroid(batch, collect_centers(model))), step)
+    if files:
+        numbers = spark.createDataFrame([(f.file_name, i) for i, f in enumerate(files)], "file_name string, step int")
+        by_step = vectors.join(F.broadcast(numbers), "file_name").select("step", "features")
+        train_and_store(store, 0, by_step, [f.n for f in files], decay, store.dim, with_stats=True)
     return [f.arrived for f in files]
 
 
