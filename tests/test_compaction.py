@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from trafficscope.sinks import compaction
 from trafficscope.sinks.archive import archive_results
 from trafficscope.sinks.compaction import merge_batches, read_merged
 
@@ -78,3 +79,14 @@ def test_files_have_bounded_size(spark, tmp_dir):
     assert merged(spark, path) == expected(verdicts(range(500)))
     assert all(spark.read.parquet(f).count() <= 100 for f in merge_files(path))
     assert 5 <= len(merge_files(path)) <= 12
+
+
+def test_a_task_writes_no_more_than_its_share_of_a_large_file(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(compaction, "TASK_ROWS", 100)
+    batches, path = f"{tmp_dir}/batches", f"{tmp_dir}/merged"
+    rows = verdicts(range(500)) + verdicts(range(500, 550), day=3)
+    add_batch(spark, batches, 0, rows)
+    merge_batches(spark, batches, path)
+    assert merged(spark, path) == expected(rows)
+    assert max(spark.read.parquet(f).count() for f in merge_files(path)) <= 150
+    assert 5 <= len(merge_files(path)) <= 8
