@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trafficscope.operators.kmeans import random_centers, update_local
-from trafficscope.operators.model_batch import ScaledModel, batch_sums
+from trafficscope.operators.model_batch import ScaledModel, any_record_moves, batch_sums, packed_features
 from trafficscope.operators.vectors import format_vectors, parse_vectors
 from trafficscope.plans import fitting
 from trafficscope.plans.history import build_cluster_stats, valid_history_records
@@ -187,3 +187,18 @@ def test_refit_report_equals_direct_computation(spark, small_dir, start):
         assert (got[name].batch_no, got[name].n_vectors) == (files[name], len(X))
         assert abs(got[name].n_moved - (before != after).sum()) <= 1
     assert any(r.n_moved for r in got.values())
+
+
+def test_equal_cluster_sizes_do_not_hide_moved_records(spark):
+    def vector(x):
+        return [float(x)] + [0.0] * 37
+
+    records = spark.createDataFrame([(vector(x),) for x in (0, 1, 10, 11)], "features array<double>").coalesce(1)
+    apart, swapped = np.array([vector(0), vector(10)]), np.array([vector(10), vector(0)])
+    packed = packed_features(records)
+    assert batch_sums(packed, [ScaledModel(apart)]).counts.tolist() == batch_sums(packed, [ScaledModel(swapped)]).counts.tolist()
+    assert any_record_moves(packed, apart, swapped) and not any_record_moves(packed, apart, apart + 0.1)
+    start = spark.createDataFrame([(0, vector(0), 0.0), (1, vector(1), 0.0)], "cluster int, center array<double>, weight double")
+    model, passes = fit_model(spark, records, start, until_stable=True)
+    assert [(r.center[0], r.weight) for r in model.orderBy("cluster").collect()] == [(0.5, 2.0), (10.5, 2.0)]
+    assert passes == 3  # sizes 1 and 3, then 2 and 2, then the same records again

@@ -10,7 +10,8 @@ from trafficscope.functions.vector import euclidean_distance
 from trafficscope.operators.kmeans import (
     kmeans_step, model_rows, split_dying_cluster as split_rule, update_local,
 )
-from trafficscope.operators.nearest import Centers, assign_clusters, collect_centers
+from trafficscope.operators.model_batch import ScaledModel, any_record_moves, batch_sums, packed_features
+from trafficscope.operators.nearest import assign_clusters, collect_centers
 from trafficscope.schema import DEFAULT_DIM, DEFAULT_K
 from trafficscope.session import new_run_dir, work_dir
 from trafficscope.sinks.model_store import ModelStore
@@ -74,10 +75,8 @@ def fit_model(spark: SparkSession, records: DataFrame, start: DataFrame, passes:
               dim: int = DEFAULT_DIM) -> tuple[DataFrame, int]:
     """Repeat the k-means step over the same batch of ``records``.
 
-    Each pass starts from the previous pass's centres.  The per-cluster sums
-    and, with ``until_stable``, the number of records whose cluster changed
-    since the previous pass come out of one distributed aggregation, so each
-    pass reads the (checkpointed) records once.  Only those k rows reach the
+    Each pass starts from the previous pass's centres and reads the (checkpointed)
+    records once.  Tasks add up their own records, and only k rows reach the
     driver, where the update and split rule are applied (as Spark's streaming
     k-means does) and the result is written to ``store`` as a new version.  With ``until_stable``
     the loop stops after the first pass in which no record changes cluster
@@ -85,40 +84,27 @@ def fit_model(spark: SparkSession, records: DataFrame, start: DataFrame, passes:
     the number of passes run.
     """
     work_dir(spark)
-    records = records.select("features").checkpoint()
+    records = packed_features(records).checkpoint()
     rows = sorted(start.select("cluster", "center", "weight").collect(), key=lambda r: r["cluster"])
     ids = np.array([r["cluster"] for r in rows], dtype=np.int64)
     C = np.array([r["center"] for r in rows], dtype=np.float64).reshape(len(rows), dim)
     W = np.array([r["weight"] for r in rows], dtype=np.float64)
-    position = {int(c): i for i, c in enumerate(ids)}
-    previous = None
+    previous = counts = None
     limit = max_passes if until_stable else passes
     ran = 0
     for p in range(limit):
-        centers = Centers(ids=ids, matrix=C)
-        assigned = assign_clusters(records, centers, "features", "cluster", None)
-        compare = until_stable and previous is not None
-        if compare:
-            assigned = assign_clusters(assigned, previous, "features", "__prev", None)
-            assigned = assigned.withColumn("__changed", (F.col("cluster") != F.col("__prev")).cast("int"))
-        vec = F.col("features")
-        aggs = [F.count(F.lit(1)).alias("n"), F.array(*[F.sum(F.get(vec, i)) for i in range(dim)]).alias("total")]
-        if compare:
-            aggs.append(F.sum("__changed").alias("changed"))
-        sums = assigned.groupBy("cluster").agg(*aggs).collect()
-        counts = np.zeros(len(ids))
-        totals = np.zeros((len(ids), dim))
-        for r in sums:
-            counts[position[r["cluster"]]] = r["n"]
-            totals[position[r["cluster"]]] = r["total"]
-        changed = sum(r["changed"] for r in sums) if compare else None
-        C, W = update_local(C, W, counts, totals, decay)
+        centers, counts_before = C, counts
+        sums = batch_sums(records, [ScaledModel(centers)])
+        counts = sums.counts[0]
+        C, W = update_local(C, W, counts, sums.totals[0], decay)
         ran = p + 1
         if store is not None:
             store.write(model_rows(spark, ids, C, W), first_version + p)
-        previous = centers
-        if compare and changed == 0:
+        # clusters of other sizes mean that records moved; only equal sizes call for a look at each record
+        if (until_stable and previous is not None and np.array_equal(counts, counts_before)
+                and not any_record_moves(records, previous, centers)):
             break
+        previous = centers
     model = model_rows(spark, ids, C, W)
     return model, ran
 
