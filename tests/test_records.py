@@ -90,3 +90,10 @@ def test_parse_keeps_other_columns_and_counts(spark):
     out = parse_records(df)
     assert "id" in out.columns and out.count() == len(CASES)
     assert out.filter(F.col("error").isNull()).count() == sum(1 for _, e in CASES if e is None)
+
+
+def test_common_and_unusual_numbers_give_the_same_values(spark):
+    lines = [_with(4, "181"), _with(4, "+181"), _with(4, "181.0"), _with(4, "1.81e2"), _with(4, "0" * 20 + "181"), _with(4, "181.5")]
+    df = spark.createDataFrame(list(enumerate(lines)), "id int, value string")
+    got = {r["id"]: (r["features"][1], len(r["features"])) for r in valid_records(df, "value").collect()}
+    assert got == {i: (181.0, 38) for i in range(5)}
