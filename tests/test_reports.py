@@ -151,7 +151,7 @@ def test_feed_quality_reports(spark, small_dir):
     assert len(q) == parsed.error.notna().sum() and q.error.notna().all()
 
 
-@pytest.mark.parametrize("report", [reports.cluster_occupancy])
+@pytest.mark.parametrize("report", [reports.cluster_occupancy, reports.heavy_hitter_anomalous_channels])
 def test_shares_need_one_pass_over_the_traffic(spark, small_dir, report):
     plan = report(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "nearest_kernel" not in plan  # the counts are stored, so their total doesn't score the traffic again
