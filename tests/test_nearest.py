@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -41,3 +43,16 @@ def test_result_does_not_depend_on_partitioning(spark):
     b = {r["id"]: r["cluster"] for r in assign_clusters(df.repartition(7), centers).collect()}
     assert a == b
     assert assign_clusters(df, centers).filter(F.col("cluster").isNull()).count() == 0
+
+
+def test_twin_centres_are_compared_exactly_without_all_the_others():
+    rng = np.random.default_rng(5)
+    C = rng.normal(size=(1000, 38)) * 100
+    C[700] = C[20] + 1e-14 * np.abs(C[20])
+    X = np.repeat(C[[20, 700]], 1000, axis=0)
+    tracemalloc.start()
+    j, sq = nearest(X, C)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (j == np.repeat([20, 700], 1000)).all() and (sq == 0).all()
+    assert peak < 8 * 2**20  # all exact differences at once take 16 MB a block and more
