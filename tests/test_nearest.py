@@ -56,3 +56,12 @@ def test_twin_centres_are_compared_exactly_without_all_the_others():
     tracemalloc.stop()
     assert (j == np.repeat([20, 700], 1000)).all() and (sq == 0).all()
     assert peak < 8 * 2**20  # all exact differences at once take 16 MB a block and more
+
+
+def test_filters_on_the_cluster_do_not_run_the_kernel_again(spark):
+    centers = Centers(ids=np.array([3, 7]), matrix=np.array([[0.0, 0.0], [10.0, 10.0]]))
+    df = spark.createDataFrame([([1.0, 1.0],), ([9.0, 9.0],), ([8.0, 9.0],)], "features array<double>")
+    counts = assign_clusters(df, centers).groupBy("cluster").count()
+    joined = spark.range(9).select(F.col("id").cast("int").alias("cluster")).join(counts, "cluster", "left")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython [") == 1
+    assert {r["cluster"]: r["count"] for r in joined.dropna().collect()} == {3: 1, 7: 2}
